@@ -42,21 +42,21 @@ def assign_dense_keys(
     positioned = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_pos"), _LOW_BITS)
-    counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    part = F.shiftright(F.col("__pos"), _LOW_BITS)
+    counts = positioned.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows")).collect()
     offsets, total = [], 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets.append((int(row["_part"]), total))
-        total += int(row["_rows"])
-    offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
-    local = F.col("_pos").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    for row in sorted(counts, key=lambda r: r["__part"]):
+        offsets.append((int(row["__part"]), total))
+        total += int(row["__rows"])
+    offset_df = spark.createDataFrame(offsets, "__part long, __offset long")
+    local = F.col("__pos").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     keyed = (
-        positioned.withColumn("_part", part)
-        .join(F.broadcast(offset_df), "_part")
-        .withColumn(key, (F.col("_offset") + local + F.lit(1)).cast("bigint"))
-        .drop("_part", "_pos", "_offset")
+        positioned.withColumn("__part", part)
+        .join(F.broadcast(offset_df), "__part")
+        .withColumn(key, (F.col("__offset") + local + F.lit(1)).cast("bigint"))
+        .drop("__part", "__pos", "__offset")
     )
     return KeyedFrame(keyed, total)
