@@ -28,7 +28,7 @@ from tessera.functions.text import (
 )
 from tessera.operators.conform import conform, stamp_load_time
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.intervals import close_intervals
+from tessera.operators.intervals import close_intervals, number_versions
 from tessera.schemas import schema
 from tessera.sources.bronze import read_table
 
@@ -74,13 +74,14 @@ def product_version_order():
     return [F.col("prd_start_dt").asc_nulls_last(), F.col("prd_id").asc_nulls_last()]
 
 
-def silver_products(bronze: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
-    """Every product version with its key split into category id and product number,
-    cost defaulted to 0, line decoded and an end date derived from the next version
-    of the same raw key (the source's own end date is unreliable and ignored)."""
+def product_versions(bronze: DataFrame) -> DataFrame:
+    """Product versions with silver columns plus ``raw_prd_key`` (the key before it is
+    split) and ``version`` (1-based position within the raw key). The interval end and
+    the version come from the same window, so Spark evaluates them in one pass."""
     typed = bronze.withColumn("prd_start_dt", parse_iso_date("prd_start_dt"))
     closed = close_intervals(typed, ["prd_key"], product_version_order(), "prd_start_dt", "prd_end_dt_derived")
-    cleaned = closed.select(
+    numbered = number_versions(closed, ["prd_key"], product_version_order(), "version")
+    return numbered.select(
         "prd_id",
         replace_prefix("prd_key", 5, "-", "_").alias("cat_id"),
         substring_from("prd_key", 7).alias("prd_key"),
@@ -89,8 +90,16 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> Dat
         decode_codes("prd_line", codes.PRODUCT_LINE).alias("prd_line"),
         "prd_start_dt",
         F.col("prd_end_dt_derived").alias("prd_end_dt"),
+        F.col("prd_key").alias("raw_prd_key"),
+        "version",
     )
-    return conform(stamp_load_time(cleaned, as_of), schema("silver.crm_prd_info"))
+
+
+def silver_products(bronze: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    """Every product version with its key split into category id and product number,
+    cost defaulted to 0, line decoded and an end date derived from the next version
+    of the same raw key (the source's own end date is unreliable and ignored)."""
+    return conform(stamp_load_time(product_versions(bronze), as_of), schema("silver.crm_prd_info"))
 
 
 def clean_sales_columns(df: DataFrame) -> DataFrame:
