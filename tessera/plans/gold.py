@@ -102,9 +102,12 @@ def dim_products(silver: dict[str, DataFrame]) -> KeyedFrame:
     return KeyedFrame(conform(keyed.frame, schema("gold.dim_products")), keyed.rows)
 
 
-def fact_sales(sales: DataFrame, customers: KeyedFrame, products: KeyedFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame, customers: KeyedFrame, products: KeyedFrame, keep_natural_keys: bool = False
+) -> DataFrame:
     """Every cleaned order line with its product and customer surrogate keys. Lines link
-    to the current product version; unmatched lookups leave a NULL key."""
+    to the current product version; unmatched lookups leave a NULL key. With
+    ``keep_natural_keys`` the raw customer id and product number are kept too."""
     p = products.frame.select(F.col("product_number").alias("_pn"), "product_key")
     c = customers.frame.select(F.col("customer_id").alias("_cid"), "customer_key")
     with_product = left_lookup(sales, p, "sls_prd_key", "_pn", products.rows)
@@ -119,6 +122,7 @@ def fact_sales(sales: DataFrame, customers: KeyedFrame, products: KeyedFrame) ->
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *([F.col("sls_cust_id"), F.col("sls_prd_key")] if keep_natural_keys else []),
     )
 
 
