@@ -194,10 +194,10 @@ def length_limit_violations_job(spark: SparkSession, folder: str) -> DataFrame:
     return length_limit_violations(read_bronze(spark, folder), read_table(spark, folder, "feed_lines"))
 
 
-def delivered_customers(lines: DataFrame) -> DataFrame:
+def delivered_customers(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Customer records from loaded lines of the customer feed, with a usable id and a
     valid ISO create date, as raw bronze columns plus arrival and line number."""
-    rows = as_feed_rows(classify(latest_copies(lines)), "crm_cust_info")
+    rows = as_feed_rows(classify(lines if deduplicated else latest_copies(lines)), "crm_cust_info")
     date = parse_iso_date("cst_create_date", lenient=True)
     usable = F.trim(F.col("cst_id")).isNotNull() & (F.trim(F.col("cst_id")) != F.lit("")) & date.isNotNull()
     return rows.where(usable).withColumn("cst_id", F.trim(F.col("cst_id")).cast("bigint")).withColumn(
@@ -281,10 +281,11 @@ def _is_int_text(c: str):
     return t.isNull() | t.try_cast("bigint").isNotNull()
 
 
-def delivered_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def delivered_sales(lines: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Loaded order lines split into (parseable, skipped). A line is skipped when its
-    customer id, a date or a measure is not integer text, or a date is impossible."""
-    rows = as_feed_rows(classify(latest_copies(lines)), "crm_sales_details")
+    customer id, a date or a measure is not integer text, or a date is impossible.
+    Pass ``deduplicated`` when each (file, line) already occurs once (as in a stream)."""
+    rows = as_feed_rows(classify(lines if deduplicated else latest_copies(lines)), "crm_sales_details")
     numeric = [_is_int_text(c) for c in ("sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
                                          "sls_sales", "sls_quantity", "sls_price")]
     qty_int = F.trim(F.col("sls_quantity")).isNull() | F.trim(F.col("sls_quantity")).try_cast("int").isNotNull()
@@ -297,10 +298,12 @@ def delivered_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 
 
-def sales_incremental_append(lines: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+def sales_incremental_append(
+    lines: DataFrame, as_of: dt.datetime = LOAD_INSTANT, deduplicated: bool = False
+) -> DataFrame:
     """Delivered order lines cleaned by the sales rules, one row per delivered line,
     with the file name and line number they came from."""
-    good, _ = delivered_sales(lines)
+    good, _ = delivered_sales(lines, deduplicated)
     typed = stamp_load_time(clean_sales_columns(good), as_of)
     fields = schema("silver.crm_sales_details").fields
     return typed.select("file_name", "line_no", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])

@@ -103,16 +103,22 @@ def dim_products(silver: dict[str, DataFrame]) -> KeyedFrame:
 
 
 def fact_sales(
-    sales: DataFrame, customers: KeyedFrame, products: KeyedFrame, keep_natural_keys: bool = False
+    sales: DataFrame,
+    customers: KeyedFrame,
+    products: KeyedFrame,
+    keep_natural_keys: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every cleaned order line with its product and customer surrogate keys. Lines link
     to the current product version; unmatched lookups leave a NULL key. With
-    ``keep_natural_keys`` the raw customer id and product number are kept too."""
+    ``keep_natural_keys`` the raw customer id and product number are kept too; columns
+    named in ``carry`` are passed through in front."""
     p = products.frame.select(F.col("product_number").alias("_pn"), "product_key")
     c = customers.frame.select(F.col("customer_id").alias("_cid"), "customer_key")
     with_product = left_lookup(sales, p, "sls_prd_key", "_pn", products.rows)
     with_both = left_lookup(with_product, c, "sls_cust_id", "_cid", customers.rows)
     return with_both.select(
+        *carry,
         F.col("sls_order_nm").alias("order_number"),
         "product_key",
         "customer_key",

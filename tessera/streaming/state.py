@@ -1,0 +1,68 @@
+"""Per-key state updates run by ``applyInPandasWithState`` on the executors.
+
+The module depends only on pandas and PySpark and is shipped by value with the
+functions, so executors do not need this package installed to run them.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# A data line is late when it arrives this long after its file's first header.
+LATE_AFTER = pd.Timedelta(hours=24)
+
+
+def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One order date: add the new lines to its running lines, revenue and set of
+    order numbers, and emit the day's totals."""
+    lines, revenue, has_revenue, orders = (0, 0, False, [])
+    if state.exists:
+        lines, revenue, has_revenue, orders = state.get
+        orders = list(orders)
+    seen = set(orders)
+    for pdf in batches:
+        lines += len(pdf)
+        amounts = pdf["sls_sales"].dropna()
+        if len(amounts):
+            revenue += int(amounts.sum())
+            has_revenue = True
+        seen.update(o for o in pdf["sls_order_nm"].tolist() if o is not None)
+    orders = sorted(seen)
+    state.update((lines, revenue, has_revenue, orders))
+    yield pd.DataFrame(
+        {"order_date": [key[0]], "lines": [lines], "orders": [len(orders)], "revenue": [revenue if has_revenue else None]}
+    )
+
+
+def flag_file_lines(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One delivered file: flag each arrival as a repeat of an earlier arrival of the
+    same line or as late after the file's first header, and count per feed and hour."""
+    header, first = None, {}
+    if state.exists:
+        header, line_nos, firsts = state.get
+        first = dict(zip(line_nos, firsts))
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_at", "line_no"], kind="stable")
+    repeated, late = [], []
+    for line_no, arrived in zip(pdf["line_no"].tolist(), pdf["arrived_at"].tolist()):
+        prior = first.get(line_no)
+        repeated.append(prior is not None and prior < arrived)
+        if prior is None or arrived < prior:
+            first[line_no] = arrived
+        if line_no == 1 and (header is None or arrived < header):
+            header = arrived
+        late.append(line_no > 1 and header is not None and arrived > header + LATE_AFTER)
+    state.update((header, list(first.keys()), list(first.values())))
+    pdf = pdf.assign(repeated=repeated, late=late, hour=pdf["arrived_at"].dt.floor("h"))
+    out = pdf.groupby(["feed", "hour"], as_index=False).agg(
+        lines=("line_no", "size"), repeated_lines=("repeated", "sum"), late_lines=("late", "sum")
+    )
+    yield out.astype({"lines": "int64", "repeated_lines": "int64", "late_lines": "int64"})
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
