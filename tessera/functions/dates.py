@@ -28,9 +28,11 @@ def _strict(text: Column, parsed: Column, what: str) -> Column:
 def parse_iso_date(c: str | Column, lenient: bool = False) -> Column:
     """ISO ``YYYY-MM-DD`` text (spaces around it ignored) as a DATE.
 
-    Strict by default: text that is not a valid date fails the job."""
+    Strict by default: text that is not a valid date fails the job. The shape is
+    checked first and the text is then cast, which is much cheaper than a pattern
+    parser that throws on every bad value."""
     text = F.trim(_col(c))
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    parsed = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
     return parsed if lenient else _strict(text, parsed, "ISO date")
 
 
@@ -41,7 +43,8 @@ def parse_compact_date(c: str | Column) -> Column:
     Other text must be an integer and a real calendar date, else the job fails."""
     text = _col(c)
     number = strict_int(text, "bigint", "integer date")
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    parsed = F.when(text.rlike("^[0-9]{8}$"), iso.try_cast("date"))
     invalid = text.isNull() | (number == F.lit(0)) | (F.length(text) != F.lit(8))
     return F.when(invalid, F.lit(None).cast("date")).otherwise(_strict(text, parsed, "compact date"))
 

@@ -293,7 +293,8 @@ def delivered_sales(lines: DataFrame, deduplicated: bool = False) -> tuple[DataF
     for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
         t = F.col(c)
         checked = t.isNull() | (F.trim(t).try_cast("bigint") == F.lit(0)) | (F.length(t) != F.lit(8))
-        ok = ok & (checked | F.try_to_date(t, "yyyyMMdd").isNotNull())
+        iso = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
+        ok = ok & (checked | (t.rlike("^[0-9]{8}$") & iso.try_cast("date").isNotNull()))
     flagged = rows.withColumn("_ok", ok)
     return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 

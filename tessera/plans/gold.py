@@ -140,9 +140,24 @@ def build_gold(silver: dict[str, DataFrame]) -> Gold:
     return Gold(customers.frame, products.frame, fact, customers.rows, products.rows)
 
 
+_BUILDS: dict[tuple[str, str, dt.datetime], Gold] = {}
+
+
 def gold_from_bronze(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_INSTANT) -> Gold:
-    """Gold relations built from the bronze tables of ``folder`` through silver."""
-    return build_gold(read_silver(spark, folder, as_of))
+    """Gold relations built from the bronze tables of ``folder`` through silver.
+
+    The keyed dimensions of a (folder, load instant) are built once per Spark
+    application and reused by every report, as a published gold layer would be; call
+    ``forget_gold_builds`` after the bronze folder has changed."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), as_of)
+    if key not in _BUILDS:
+        _BUILDS[key] = build_gold(read_silver(spark, folder, as_of))
+    return _BUILDS[key]
+
+
+def forget_gold_builds() -> None:
+    """Drop remembered gold builds so the next report rebuilds from bronze."""
+    _BUILDS.clear()
 
 
 def dim_customers_job(spark: SparkSession, folder: str) -> DataFrame:
