@@ -16,6 +16,7 @@ from tessera.plans import estimates
 from tessera.plans import gold
 from tessera.plans import identity
 from tessera.plans import loads
+from tessera.plans import mining
 from tessera.plans import quality
 from tessera.plans import sales_reports
 from tessera.plans import silver
@@ -102,4 +103,8 @@ JOBS: dict[str, Job] = {
     "approx_order_value_quantiles": Job(estimates.approx_order_value_quantiles_job, None),
     "heavy_hitter_products": Job(estimates.heavy_hitter_products_job, estimates.HEAVY_HITTER_PRODUCTS_SQL),
     "customer_identity_resolution": Job(identity.customer_identity_resolution_job, identity.CUSTOMER_IDENTITY_RESOLUTION_SQL),
+    "customer_segmentation": Job(mining.customer_segmentation_job),
+    "repeat_purchase_propensity": Job(mining.repeat_purchase_propensity_job),
+    "category_demand_forecast": Job(mining.category_demand_forecast_job),
+    "product_recommendations": Job(mining.product_recommendations_job),
 }
