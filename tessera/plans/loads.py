@@ -134,3 +134,17 @@ UNION ALL SELECT 'gold', 'fact_sales', (SELECT count(*) FROM fact_sales)""")
 EXPORT_FACT_BY_MONTH_SQL = warehouse_sql("""
 SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, count(*) AS rows
 FROM fact_sales GROUP BY 1, 2""")
+
+
+def load_bronze_files(warehouse: Warehouse, files: dict[str, str], label: str = "csv") -> DataFrame:
+    """Land one CSV file (or folder of files) per bronze table and publish the six
+    tables together; a malformed row, a bad integer or an over-long value in any file
+    fails the load and leaves the bronze layer as it was. Returns rows per table."""
+    from tessera.sources.csv import read_feed_csv, type_bronze
+
+    spark = warehouse.spark
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    frames = {table: type_bronze(read_feed_csv(spark, path, table), table) for table, path in files.items()}
+    _, counts = warehouse.write_layer("bronze", label, frames)
+    return report(spark, "bronze", counts)
