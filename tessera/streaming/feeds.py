@@ -31,7 +31,7 @@ from tessera.operators.conform import conform, stamp_load_time
 from tessera.schemas import schema
 from tessera.sources.feeds import classify
 from tessera.storage.workspace import fresh_folder
-from tessera.streaming.state import flag_file_lines, update_day
+from tessera.streaming.state import flag_file_lines
 
 FEED_LINES_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, line STRING, arrived_at TIMESTAMP"
 # How long a delivered line is remembered to recognise a redelivery of it.
@@ -128,25 +128,44 @@ def sales_enrichment_result(spark: SparkSession, root: str) -> DataFrame:
 # --- daily order revenue -------------------------------------------------------------
 
 DAY_DDL = "order_date DATE, lines BIGINT, orders BIGINT, revenue BIGINT"
-DAY_STATE = "lines LONG, revenue LONG, has_revenue BOOLEAN, orders ARRAY<STRING>"
 
 
 def start_daily_order_revenue(stream: DataFrame, root: str, as_of: dt.datetime = LOAD_INSTANT, once: bool = True) -> StreamingQuery:
-    """Keep lines, distinct orders and revenue per order date as order lines stream in;
-    every batch emits the days it changed, late lines included."""
+    """Maintain lines, distinct orders and revenue per order date as order lines stream
+    in; every batch emits the changes of the days it touched, late lines included.
+
+    Distinct orders are counted from a stream of first sightings of each (day, order)
+    pair, deduplicated by Spark's state store (one small entry per pair, spread by
+    hash), unioned with the stream of lines; no per-day set is ever held in one place."""
     sales = sales_incremental_append(unique_lines(stream), as_of, deduplicated=True)
-    days = sales.where(F.col("sls_order_dt").isNotNull()).select("sls_order_dt", "sls_order_nm", "sls_sales")
-    updated = days.groupBy("sls_order_dt").applyInPandasWithState(
-        update_day, DAY_DDL, DAY_STATE, "update", GroupStateTimeout.NoTimeout
+    days = sales.where(F.col("sls_order_dt").isNotNull()).select(
+        F.col("sls_order_dt").alias("order_date"), "sls_order_nm", "sls_sales"
+    )
+    lines = days.select("order_date", F.lit(1).alias("line"), "sls_sales", F.lit(0).alias("first_order"))
+    firsts = (
+        days.where(F.col("sls_order_nm").isNotNull())
+        .dropDuplicates(["order_date", "sls_order_nm"])
+        .select("order_date", F.lit(0).alias("line"), F.lit(None).cast("bigint").alias("sls_sales"), F.lit(1).alias("first_order"))
     )
-    return _run(updated, _per_batch({"days": lambda b: b}, root), f"{root}/_checkpoint", "update", once)
+
+    def changes(b):
+        return b.groupBy("order_date").agg(
+            F.sum("line").cast("bigint").alias("lines"),
+            F.sum("first_order").cast("bigint").alias("orders"),
+            F.sum("sls_sales").cast("bigint").alias("revenue"),
+        )
+
+    return _run(lines.unionByName(firsts), _per_batch({"days": changes}, root), f"{root}/_checkpoint", "append", once)
 
 
 def daily_order_revenue_result(spark: SparkSession, root: str) -> DataFrame:
-    """The latest emitted totals of every day."""
+    """Every day's totals: the sum of the changes emitted for it."""
     b = _batches(spark, f"{root}/days", DAY_DDL)
-    latest = F.max_by(F.struct("lines", "orders", "revenue"), "batch_id")
-    return b.groupBy("order_date").agg(latest.alias("t")).select("order_date", "t.*")
+    return b.groupBy("order_date").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+    ).where(F.col("lines") > 0)
 
 
 # --- latest customer record ----------------------------------------------------------

@@ -17,28 +17,6 @@ from pyspark.sql.streaming.state import GroupState
 LATE_AFTER = pd.Timedelta(hours=24)
 
 
-def update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One order date: add the new lines to its running lines, revenue and set of
-    order numbers, and emit the day's totals."""
-    lines, revenue, has_revenue, orders = (0, 0, False, [])
-    if state.exists:
-        lines, revenue, has_revenue, orders = state.get
-        orders = list(orders)
-    seen = set(orders)
-    for pdf in batches:
-        lines += len(pdf)
-        amounts = pdf["sls_sales"].dropna()
-        if len(amounts):
-            revenue += int(amounts.sum())
-            has_revenue = True
-        seen.update(o for o in pdf["sls_order_nm"].tolist() if o is not None)
-    orders = sorted(seen)
-    state.update((lines, revenue, has_revenue, orders))
-    yield pd.DataFrame(
-        {"order_date": [key[0]], "lines": [lines], "orders": [len(orders)], "revenue": [revenue if has_revenue else None]}
-    )
-
-
 def flag_file_lines(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One delivered file: flag each arrival as a repeat of an earlier arrival of the
     same line or as late after the file's first header, and count per feed and hour."""
