@@ -40,11 +40,13 @@ def parse_compact_date(c: str | Column) -> Column:
     """Compact ``YYYYMMDD`` text as a DATE.
 
     NULL when the text is NULL, numerically zero or not exactly eight characters long.
-    Other text must be an integer and a real calendar date, else the job fails."""
+    Other text must be an integer and a real calendar date, else the job fails. The
+    date is built from the integer's digits, which avoids a text parser per row."""
     text = _col(c)
     number = strict_int(text, "bigint", "integer date")
-    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    parsed = F.when(text.rlike("^[0-9]{8}$"), iso.try_cast("date"))
+    parsed = F.make_date(
+        (number / F.lit(10000)).cast("int"), ((number / F.lit(100)) % F.lit(100)).cast("int"), (number % F.lit(100)).cast("int")
+    )
     invalid = text.isNull() | (number == F.lit(0)) | (F.length(text) != F.lit(8))
     return F.when(invalid, F.lit(None).cast("date")).otherwise(_strict(text, parsed, "compact date"))
 

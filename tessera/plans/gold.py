@@ -69,7 +69,7 @@ def product_rows(silver: dict[str, DataFrame]) -> DataFrame:
     with its category (a repeated category id multiplies rows)."""
     p = silver["crm_prd_info"].where(F.col("prd_end_dt").isNull())
     cat = silver["erp_px_cat_g1v2"].select("id", "cat", "subcat", "maintenance")
-    # The category lookup is a fixed reference list (a few dozen rows); Spark's size
+    # The category lookup is a fixed list (a few dozen rows); Spark's size
     # check on the scanned file decides whether it is broadcast.
     joined = p.join(cat, p["cat_id"] == cat["id"], "left")
     return joined.select(
