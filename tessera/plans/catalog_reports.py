@@ -288,15 +288,21 @@ FROM (SELECT DISTINCT trim(sls_prd_key, ' ') AS sls_prd_key FROM crm_sales_detai
 
 
 def product_catalog_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current catalogue per category, sub-category and product line: products, zero cost
+    products, cost range and mean, oldest and newest start."""
     return product_catalog_summary(gold_from_bronze(spark, folder))
 
 
 def product_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product version with its validity interval, category, current flag and version
+    number within its raw key."""
     products = product_versions(read_table(spark, folder, "crm_prd_info"))
     return product_version_history(products, silver_categories(read_table(spark, folder, "erp_px_cat_g1v2")))
 
 
 def product_cost_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost change of each product version against the previous version of the same raw key:
+    old and new cost, difference and relative change."""
     return product_cost_changes(product_versions(read_table(spark, folder, "crm_prd_info")))
 
 
@@ -306,21 +312,32 @@ def _costed(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_INSTANT)
 
 
 def sales_at_version_cost_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned order line with the product version valid on its order date, the unit cost
+    of that version and the line margin (NULL when no version matches)."""
     return _costed(spark, folder).drop("cat_id")
 
 
 def margin_by_category_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, revenue, cost at the version valid on the order date, margin and margin rate per
+    category and order month."""
     categories = silver_categories(read_table(spark, folder, "erp_px_cat_g1v2"))
     return margin_by_category_month(_costed(spark, folder), categories)
 
 
 def product_interval_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product versions whose derived validity is odd: an end before the start ('inverted'), no
+    start ('null_start'), or one of several current versions of the same product number
+    ('multi_current'); the first that applies is reported."""
     return product_interval_anomalies(product_versions(read_table(spark, folder, "crm_prd_info")))
 
 
 def customer_history_scd2_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of each customer: one row per run of consecutive dated records with the
+    same cleaned names, marital status and gender, with validity dates."""
     return customer_history_scd2(read_table(spark, folder, "crm_cust_info"))
 
 
 def dense_key_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trimmed product numbers of the order lines keyed 1..N in binary string order,
+    identical under any partitioning."""
     return dense_key_assignment(read_table(spark, folder, "crm_sales_details"))

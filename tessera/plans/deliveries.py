@@ -77,6 +77,8 @@ def _write_by_file(df: DataFrame, path: str) -> None:
 
 
 def ingest_delivery_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered data line once, with status 'loaded' or 'quarantined' and the first
+    problem found (blank, quote, field_count, too_long, bad_id)."""
     lines = read_table(spark, folder, "feed_lines")
     return land_lines(spark, lines, fresh_folder(spark, "warehouse"))
 
@@ -115,6 +117,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
 
 
 def load_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land whole delivered files into bronze: a file with any malformed data line is rejected
+    entirely and listed with its reason."""
     return load_bronze(spark, read_table(spark, folder, "feed_lines"), fresh_folder(spark, "warehouse"))
 
 
@@ -154,6 +158,8 @@ def delivery_file_report(lines: DataFrame) -> DataFrame:
 
 
 def delivery_file_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: deliveries (arrivals of its header), data lines, quarantined lines,
+    arrival span and lines that arrived over a day after the first header."""
     return delivery_file_report(read_table(spark, folder, "feed_lines"))
 
 
@@ -189,6 +195,8 @@ def length_limit_violations(bronze: dict[str, DataFrame], lines: DataFrame) -> D
 
 
 def length_limit_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values longer than the column limit (trailing spaces tolerated) in the bronze
+    tables and in the fields of delivered data lines."""
     from tessera.sources.bronze import read_bronze
 
     return length_limit_violations(read_bronze(spark, folder), read_table(spark, folder, "feed_lines"))
@@ -238,6 +246,9 @@ def customer_upsert(bronze: DataFrame, delivered: DataFrame, as_of: dt.datetime
 
 
 def customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned customers after merging delivered records: per id the newest record wins
+    (undated counts as newest); on equal dates a delivered record beats the bronze one, later
+    arrivals beat earlier ones."""
     return customer_upsert(
         read_table(spark, folder, "crm_cust_info"), delivered_customers(read_table(spark, folder, "feed_lines"))
     )
@@ -271,6 +282,8 @@ def customer_change_capture(bronze: DataFrame, delivered: DataFrame, as_of: dt.d
 
 
 def customer_change_capture_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered customer id classified against the cleaned customer table as 'insert',
+    'update' (with the changed columns) or 'unchanged'."""
     return customer_change_capture(
         read_table(spark, folder, "crm_cust_info"), delivered_customers(read_table(spark, folder, "feed_lines"))
     )
@@ -327,6 +340,8 @@ def append_sales(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: d
 
 
 def sales_incremental_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered order lines cleaned by the sales rules, one row per delivered line, with the
+    file name and line number they came from."""
     return append_sales(spark, read_table(spark, folder, "feed_lines"), fresh_folder(spark, "warehouse"))
 
 

@@ -82,13 +82,19 @@ WHERE order_date IS NOT NULL""")
 
 
 def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month: estimated distinct buying customers (HyperLogLog++, about 1% standard
+    error; exact for small months) and the exact line count."""
     return approx_distinct_customers_by_month(silver_sales(read_table(spark, folder, "crm_sales_details")))
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order year: orders and the 50th, 90th and 99th percentile order value, each a real
+    order value within 1/PERCENTILE_ACCURACY of the exact rank."""
     g: Gold = gold_from_bronze(spark, folder)
     return approx_order_value_quantiles(order_summary(g))
 
 
 def heavy_hitter_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product numbers on at least ``share`` of all order lines with a product number, with
+    their line counts."""
     return heavy_hitter_products(read_table(spark, folder, "crm_sales_details"))

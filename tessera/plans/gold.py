@@ -161,14 +161,17 @@ def forget_gold_builds() -> None:
 
 
 def dim_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension keyed 1..N by customer id, ties by the other columns."""
     return dim_customers(read_silver(spark, folder)).frame
 
 
 def dim_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension keyed 1..N by start date (undated last), product number, id."""
     return dim_products(read_silver(spark, folder)).frame
 
 
 def fact_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned order line with its product and customer surrogate keys."""
     return gold_from_bronze(spark, folder).fact_sales
 
 

@@ -67,6 +67,8 @@ SELECT source, raw_id, identity_id, count(*) OVER (PARTITION BY identity_id) AS
 
 
 def customer_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (source, raw identifier) with its identity (the smallest normalised form in
+    its component) and the number of raw identifiers in the identity."""
     return customer_identity_resolution(
         read_table(spark, folder, "crm_cust_info"),
         read_table(spark, folder, "erp_cust_az12"),

@@ -30,7 +30,8 @@ def _label(as_of: dt.datetime) -> str:
 def load_silver(warehouse: Warehouse, bronze: dict[str, DataFrame], as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
     """Refresh all six silver tables from bronze with one load instant; publish all six
     or none. Returns rows written per table."""
-    _, counts = warehouse.write_layer("silver", _label(as_of), build_silver(bronze, as_of))
+    run, counts = warehouse.write_layer("silver", _label(as_of), build_silver(bronze, as_of))
+    warehouse.publish_views("silver", run, list(counts))
     return report(warehouse.spark, "silver", counts)
 
 
@@ -47,6 +48,7 @@ def load_gold(warehouse: Warehouse, silver: dict[str, DataFrame], label: str) ->
         "gold", run, "fact_sales", fact_sales(silver["crm_sales_details"], stored_c, stored_p)
     )
     warehouse.commit("gold", run, label, counts)
+    warehouse.publish_views("gold", run, list(GOLD_TABLES))
     return report(warehouse.spark, "gold", counts)
 
 
@@ -60,21 +62,27 @@ def warehouse_refresh(warehouse: Warehouse, bronze: dict[str, DataFrame], as_of:
         run, silver_counts = warehouse.write_layer("silver", label, build_silver(bronze, as_of))
     else:
         run, silver_counts = current
+    warehouse.publish_views("silver", run, list(silver_counts))
     silver = {name: warehouse.read("silver", name, run) for name in SILVER_BUILDERS}
     gold_report = load_gold(warehouse, silver, label)
     return report(warehouse.spark, "silver", silver_counts).unionByName(gold_report)
 
 
 def load_silver_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all six silver tables from bronze with one load instant; publish all six or
+    none."""
     return load_silver(Warehouse(spark, fresh_folder(spark, "warehouse")), read_bronze(spark, folder))
 
 
 def load_gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and store both dimensions, then build the fact from the stored dimensions so it
+    carries exactly their keys; publish the three relations together."""
     warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
     return load_gold(warehouse, build_silver(read_bronze(spark, folder)), _label(LOAD_INSTANT))
 
 
 def warehouse_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver refresh then gold publish for one load instant."""
     return warehouse_refresh(Warehouse(spark, fresh_folder(spark, "warehouse")), read_bronze(spark, folder))
 
 
@@ -100,6 +108,8 @@ def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
 
 
 def export_fact_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact partitioned by order year and month (undated lines in one NULL
+    partition), replacing only the partitions present in this export."""
     return export_fact_by_month(gold_from_bronze(spark, folder).fact_sales, fresh_folder(spark, "fact_by_month"))
 
 
@@ -146,5 +156,6 @@ def load_bronze_files(warehouse: Warehouse, files: dict[str, str], label: str =
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     frames = {table: type_bronze(read_feed_csv(spark, path, table), table) for table, path in files.items()}
-    _, counts = warehouse.write_layer("bronze", label, frames)
+    run, counts = warehouse.write_layer("bronze", label, frames)
+    warehouse.publish_views("bronze", run, list(counts))
     return report(spark, "bronze", counts)

@@ -425,40 +425,57 @@ SELECT check_name, expected, actual, expected = actual AS passed FROM checks""")
 
 
 def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bronze column: rows, NULLs, blanks, exact distinct values and text length range."""
     return column_profile(read_bronze(spark, folder))
 
 
 def exact_duplicate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every full row that occurs more than once in a bronze table, rendered as text
+    ('|'-separated, NULL as \\N), with its number of copies."""
     return exact_duplicate_rows(read_bronze(spark, folder))
 
 
 def duplicate_customer_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids with several CRM records: record counts, undated records, the date of the
+    record the cleaning keeps and the newest dated record."""
     return duplicate_customer_ids(read_table(spark, folder, "crm_cust_info"))
 
 
 def code_value_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw value of each coded column with its frequency, the value the cleaning maps it
+    to and whether a non-blank value fell through to 'n/a'."""
     return code_value_audit(read_bronze(spark, folder))
 
 
 def sales_date_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines per date column and problem: NULL, zero, wrong length, shipped before
+    ordered, due before shipped."""
     return sales_date_quality(read_table(spark, folder, "crm_sales_details"))
 
 
 def measure_repair_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines by which measure repair the cleaning applied, with the raw and the repaired
+    amount totals."""
     return measure_repair_audit(read_table(spark, folder, "crm_sales_details"))
 
 
 def orphan_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines missing their customer link, product link or both: lines, amount and the
+    number of distinct raw keys that failed to match."""
     silver = read_silver(spark, folder)
     fact = fact_sales(silver["crm_sales_details"], dim_customers(silver), dim_products(silver), keep_natural_keys=True)
     return orphan_sales_report(fact)
 
 
 def customer_match_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned customer: matching ERP demographic and location rows and whether a matched
+    ERP gender contradicts the CRM gender."""
     return customer_match_report(read_silver(spark, folder))
 
 
 def dimension_fanout_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys with more than one dimension row (repeated lookups multiplied them) and the
+    number of fact lines pointing at those rows."""
     from tessera.plans.gold import build_gold
 
     g = build_gold(read_silver(spark, folder))
@@ -466,6 +483,8 @@ def dimension_fanout_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-count and key invariants of one load: silver against bronze, dense keys of both
+    dimensions and fact rows against cleaned sales."""
     from tessera.plans.gold import build_gold
 
     silver = read_silver(spark, folder)

@@ -232,12 +232,14 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def stream_delivery_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing log in the folder once through the line ingest and return every classified line."""
     root = fresh_folder(spark, "streams")
     _finish(start_delivery_ingest(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return delivery_ingest_result(spark, root)
 
 
 def stream_sales_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream delivered order lines once through enrichment against dimensions built from the folder's bronze tables."""
     silver = read_silver(spark, folder)
     customers, products = dim_customers(silver), dim_products(silver)
     root = fresh_folder(spark, "streams")
@@ -246,18 +248,21 @@ def stream_sales_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_order_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream delivered order lines once and return lines, orders and revenue per order date."""
     root = fresh_folder(spark, "streams")
     _finish(start_daily_order_revenue(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return daily_order_revenue_result(spark, root)
 
 
 def stream_customer_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream delivered customer records once and return the newest record per customer id."""
     root = fresh_folder(spark, "streams")
     _finish(start_customer_latest(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return customer_latest_result(spark, root)
 
 
 def stream_arrival_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landing log once and return arrivals, repeats and late lines per feed and hour."""
     root = fresh_folder(spark, "streams")
     _finish(start_arrival_monitor(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return arrival_monitor_result(spark, root)

@@ -38,5 +38,7 @@ def test_refresh_restart_gives_the_same_tables(spark, sf_tiny):
     second = sorted(map(tuple, warehouse_refresh(warehouse, bronze).collect()))
     gold_second = warehouse.current_run("gold")[0]
     assert first == second and len(first) == 9
+    # The session's views follow the latest published run.
+    assert spark.table("gold_fact_sales").count() == dict(((l, t), n) for l, t, n in second)[("gold", "fact_sales")]
     for name in ("dim_customers", "dim_products", "fact_sales"):
         assert table_rows(warehouse, "gold", gold_first, name) == table_rows(warehouse, "gold", gold_second, name)
