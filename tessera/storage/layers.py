@@ -13,7 +13,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "run STRING, label STRING, table_name STRING, rows BIGINT, committed_at TIMESTAMP"
@@ -37,12 +37,11 @@ class Warehouse:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{label}"
 
     def write_table(self, layer: str, run: str, table: str, df: DataFrame) -> int:
-        """Write one table of a run and return its row count, observed during the write."""
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.table_path(layer, run, table)
-        )
-        return int(obs.get["rows"])
+        """Write one table of a run and return the number of rows written, read from the
+        Parquet footers of the written files (no data is scanned again)."""
+        path = self.table_path(layer, run, table)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).count()
 
     def commit(self, layer: str, run: str, label: str, counts: dict[str, int]) -> None:
         """Publish a run: after this its tables are what the layer resolves to."""
