@@ -1,7 +1,7 @@
 """A layered table store with all-or-nothing publishing.
 
-Each load writes all of its tables under a new run folder of the layer, counting rows
-while writing. Only when every table has been written does it write the run's commit
+Each load writes all of its tables under a new run folder of the layer and counts the
+rows written. Only when every table has been written does it write the run's commit
 record; readers resolve a layer to its latest committed run. A failed or stopped load
 therefore leaves the published layer exactly as it was, and a restarted load simply
 writes a new run.
