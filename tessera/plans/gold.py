@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,16 +148,21 @@ def gold_from_bronze(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD
     """Gold relations built from the bronze tables of ``folder`` through silver.
 
     The keyed dimensions of a (folder, load instant) are built once per Spark
-    application and reused by every report, as a published gold layer would be; call
-    ``forget_gold_builds`` after the bronze folder has changed."""
+    application and the fact is persisted (memory and disk; lost blocks are recomputed
+    from lineage), so every report of the session reads one build, as it would read a
+    published gold layer. Call ``forget_gold_builds`` after the bronze folder changed."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), as_of)
     if key not in _BUILDS:
-        _BUILDS[key] = build_gold(read_silver(spark, folder, as_of))
+        built = build_gold(read_silver(spark, folder, as_of))
+        fact = built.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
+        _BUILDS[key] = Gold(built.dim_customers, built.dim_products, fact, built.customer_rows, built.product_rows)
     return _BUILDS[key]
 
 
 def forget_gold_builds() -> None:
     """Drop remembered gold builds so the next report rebuilds from bronze."""
+    for g in _BUILDS.values():
+        g.fact_sales.unpersist()
     _BUILDS.clear()
 
 
