@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run a job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("folder", help="folder holding the bronze tables as <name>.parquet")
-    run.add_argument("--output", help="write the result as Parquet here")
+    run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
     df = JOBS[args.job].run(spark, args.folder)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.parquet(args.output)
     else:
         df.show(args.show, truncate=False)
 

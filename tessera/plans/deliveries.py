@@ -2,14 +2,15 @@
 with a quarantine), delivery reports, text-length checks, and applying delivered
 customer and order records to the cleaned tables.
 
-Writes are idempotent: landed rows are written per delivered file with dynamic
-partition overwrite, so rerunning a job (or retrying it after a lost executor)
-rewrites the same partitions instead of appending duplicates.
+Writes are append-only and exactly once: a job skips the files or lines an earlier run
+already landed, and each append is a single atomic job commit (a task retried after a
+lost executor never leaves a duplicate), so rerunning a job adds nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -48,17 +49,25 @@ def ingest_delivery_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
-    """Write loaded lines to the bronze landing tables and quarantined lines (with their
-    reasons) to a quarantine table, per file with dynamic partition overwrite, so a
-    rerun never lands a line twice. Returns the classified lines of this run."""
+    """Append loaded lines to the bronze landing table and quarantined lines (with their
+    reasons) to a quarantine table. Lines already landed by an earlier run are skipped
+    and each append is one atomic job commit, so a rerun never lands a line twice.
+    Returns the classified lines of this run's input."""
     classified = classify(latest_copies(lines)).persist()
-    loaded = with_field_columns_frame(classified.where(F.col("status") == F.lit("loaded")))
-    _write_by_file(loaded.select("feed", "file_name", "line_no", "arrived_at", *FIELD_COLUMNS), f"{warehouse}/bronze/landed_lines")
-    _write_by_file(
-        classified.where(F.col("status") == F.lit("quarantined")).select(
+    loaded_path, quarantine_path = f"{warehouse}/bronze/landed_lines", f"{warehouse}/bronze/quarantined_lines"
+    new = classified
+    for path in (loaded_path, quarantine_path):
+        previous = _read_or_none(spark, path)
+        if previous is not None:
+            new = new.join(previous.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    new = new.persist()
+    loaded = with_field_columns_frame(new.where(F.col("status") == F.lit("loaded")))
+    _append_by_file(loaded.select("feed", "file_name", "line_no", "arrived_at", *FIELD_COLUMNS), loaded_path)
+    _append_by_file(
+        new.where(F.col("status") == F.lit("quarantined")).select(
             "feed", "file_name", "line_no", "arrived_at", "reason", "line"
         ),
-        f"{warehouse}/bronze/quarantined_lines",
+        quarantine_path,
     )
     return classified.select("feed", "file_name", "line_no", "status", "reason", "line")
 
@@ -67,13 +76,8 @@ def with_field_columns_frame(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.get(F.col("fields"), i) for i, c in enumerate(FIELD_COLUMNS)})
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
-    )
+def _append_by_file(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy("file_name").parquet(path)
 
 
 def ingest_delivery_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +112,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
     rows = with_field_columns_frame(classified.join(accepted, "file_name", "left_semi")).select(
         "feed", "file_name", "line_no", *FIELD_COLUMNS
     )
-    _write_by_file(rows, target)
-    verdicts.where(~F.col("accepted")).select("feed", "file_name", "reason").write.mode("overwrite").parquet(
-        f"{warehouse}/bronze/rejected_files"
+    _append_by_file(rows, target)
+    verdicts.where(~F.col("accepted")).select("feed", "file_name", "reason").write.parquet(
+        f"{warehouse}/bronze/rejected_files/run={uuid.uuid4().hex}"
     )
     landed = spark.read.parquet(target).join(accepted, "file_name", "left_semi")
     return landed.select("feed", "file_name", "line_no", *FIELD_COLUMNS)
@@ -333,9 +337,9 @@ def append_sales(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: d
     if previous is not None:
         rows = rows.join(previous.select("file_name").distinct(), "file_name", "left_anti")
     rows = rows.persist()
-    _write_by_file(rows, target)
+    _append_by_file(rows, target)
     _, skipped = delivered_sales(lines)
-    skipped.write.mode("overwrite").parquet(f"{warehouse}/silver/crm_sales_details_skipped_lines")
+    skipped.write.parquet(f"{warehouse}/silver/crm_sales_details_skipped_lines/run={uuid.uuid4().hex}")
     return rows
 
 

@@ -40,14 +40,14 @@ class Warehouse:
         """Write one table of a run and return the number of rows written, read from the
         Parquet footers of the written files (no data is scanned again)."""
         path = self.table_path(layer, run, table)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.spark.read.parquet(path).count()
 
     def commit(self, layer: str, run: str, label: str, counts: dict[str, int]) -> None:
         """Publish a run: after this its tables are what the layer resolves to."""
         now = self.spark.range(1).select(F.current_timestamp()).first()[0]
         rows = [(run, label, name, n, now) for name, n in counts.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self._commit_path(layer)}/run={run}"
         )
 

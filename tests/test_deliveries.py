@@ -10,6 +10,7 @@ from tessera.plans.deliveries import (
     customer_upsert,
     delivered_customers,
     ingest_delivery_quarantine,
+    land_lines,
     load_bronze,
 )
 
@@ -94,3 +95,14 @@ def test_sales_append_skips_bad_numbers_and_reruns_append_nothing(spark):
     assert [r.sls_order_nm for r in skipped] == ["SO2"]
     assert append_sales(spark, lines_df(spark, rows), warehouse).count() == 0
     assert spark.read.parquet(f"{warehouse}/silver/crm_sales_details_appended").where(F.col("sls_order_nm") == "SO1").count() == 1
+
+
+def test_line_landing_reruns_land_nothing_twice(spark):
+    rows = customer_file("good.csv", GOOD) + customer_file("bad.csv", GOOD[:1] + BAD)
+    warehouse = tempfile.mkdtemp(prefix="tessera-wh-")
+    for _ in range(2):
+        land_lines(spark, lines_df(spark, rows), warehouse).collect()
+    landed = spark.read.parquet(f"{warehouse}/bronze/landed_lines")
+    quarantined = spark.read.parquet(f"{warehouse}/bronze/quarantined_lines")
+    assert landed.count() == 4 and landed.select("file_name", "line_no").distinct().count() == 4
+    assert sorted(r.reason for r in quarantined.collect()) == ["bad_id", "blank", "field_count", "quote", "too_long"]
