@@ -19,10 +19,9 @@ def _col(c: str | Column) -> Column:
 
 
 def _strict(text: Column, parsed: Column, what: str) -> Column:
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"invalid {what}: '"), text, F.lit("'"))),
-    ).otherwise(parsed)
+    # ``parsed`` is referenced once, so generated code evaluates it only where needed.
+    failure = F.raise_error(F.concat(F.lit(f"invalid {what}: '"), text, F.lit("'")))
+    return F.when(text.isNull(), F.lit(None).cast("date")).otherwise(F.coalesce(parsed, failure))
 
 
 def parse_iso_date(c: str | Column, lenient: bool = False) -> Column:

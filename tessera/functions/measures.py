@@ -16,11 +16,9 @@ def strict_int(c: str | Column, dtype: str = "int", what: str = "integer") -> Co
     Anything else, including empty text, fails the job, so a bad extract never loads
     half-typed."""
     text = F.trim(_col(c))
-    value = text.try_cast(dtype)
-    return F.when(
-        text.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"invalid {what}: '"), text, F.lit("'"))),
-    ).otherwise(value)
+    # ``value`` is referenced once, so generated code evaluates it only where needed.
+    failure = F.raise_error(F.concat(F.lit(f"invalid {what}: '"), text, F.lit("'")))
+    return F.when(text.isNull(), F.lit(None).cast(dtype)).otherwise(F.coalesce(text.try_cast(dtype), failure))
 
 
 def repair_amount(amount: Column, quantity: Column, price: Column) -> Column:
