@@ -1,4 +1,6 @@
-"""Multi-row rules of the silver and gold builders on small hand-built tables."""
+"""Multi-row rules of the silver and gold builders on small hand-built tables.
+
+All customers, products and order lines below are made up for the tests."""
 
 import datetime as dt
 
