@@ -35,3 +35,21 @@ def test_gold_has_no_python_and_no_global_window(spark, sf_tiny):
 def test_scan_prunes_columns(spark, sf_tiny):
     df = silver.silver_categories(read_table(spark, sf_tiny, "erp_px_cat_g1v2")).select("id")
     assert "ReadSchema: struct<id:string>" in plan_text(df)
+
+
+def test_top_k_and_dedup_windows_limit_groups_before_the_shuffle(spark, sf_tiny):
+    from tessera.plans import customer_reports, sales_reports
+    from tessera.sources.feeds import latest_copies
+
+    g = gold.gold_from_bronze(spark, sf_tiny)
+    for df in (
+        sales_reports.top_products_by_category(g),
+        customer_reports.stratified_order_sample(g),
+        latest_copies(read_table(spark, sf_tiny, "feed_lines")),
+    ):
+        assert plan_text(df).count("WindowGroupLimit") == 2
+
+
+def test_fact_lookups_broadcast_counted_dimensions(spark, sf_tiny):
+    text = plan_text(gold.gold_from_bronze(spark, sf_tiny).fact_sales)
+    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
