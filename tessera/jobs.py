@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
     "margin_by_category_month": Job(catalog_reports.margin_by_category_month_job, catalog_reports.MARGIN_BY_CATEGORY_MONTH_SQL),
     "product_interval_anomalies": Job(catalog_reports.product_interval_anomalies_job, catalog_reports.PRODUCT_INTERVAL_ANOMALIES_SQL),
     "customer_history_scd2": Job(catalog_reports.customer_history_scd2_job, catalog_reports.CUSTOMER_HISTORY_SCD2_SQL),
+    "customer_history_merge": Job(catalog_reports.customer_history_merge_job, catalog_reports.CUSTOMER_HISTORY_MERGE_SQL),
     "dense_key_assignment": Job(catalog_reports.dense_key_assignment_job, catalog_reports.DENSE_KEY_ASSIGNMENT_SQL),
     "column_profile": Job(quality.column_profile_job, quality.COLUMN_PROFILE_SQL),
     "exact_duplicate_rows": Job(quality.exact_duplicate_rows_job, quality.EXACT_DUPLICATE_ROWS_SQL),

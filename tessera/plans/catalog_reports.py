@@ -220,16 +220,15 @@ SELECT * FROM (SELECT p.prd_id, p.prd_key,
 STATE_COLUMNS = ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
-def customer_history_scd2(bronze: DataFrame) -> DataFrame:
-    """Type-2 history of each customer: one row per run of consecutive dated records
-    with the same cleaned names, marital status and gender, with validity dates.
-
-    Windows are per customer id over that customer's records only."""
-    dated = bronze.where(F.col("cst_id").isNotNull()).withColumn(
-        "cst_create_date", parse_iso_date("cst_create_date")
-    ).where(F.col("cst_create_date").isNotNull())
-    cleaned = clean_customer_columns(dated)
-    tie = [F.col(c).asc_nulls_last() for c in ("cst_key",) + STATE_COLUMNS]
+def customer_history(records: DataFrame) -> DataFrame:
+    """Type-2 history from dated customer records (``cst_create_date`` a DATE, raw name
+    and code columns, and a ``_rank`` struct ordering records of the same id and date,
+    smallest first): one row per run of consecutive records with the same cleaned names,
+    marital status and gender, with validity dates.
+
+    Windows are per customer id over that customer's distinct record dates only."""
+    cleaned = clean_customer_columns(records.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull()))
+    tie = [F.col("_rank").asc()] + [F.col(c).asc_nulls_last() for c in ("cst_key",) + STATE_COLUMNS]
     once = cleaned.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("cst_id", "cst_create_date").orderBy(*tie))
     ).where(F.col("_rn") == 1)
@@ -250,6 +249,35 @@ def customer_history_scd2(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _bronze_records(bronze: DataFrame) -> DataFrame:
+    return bronze.select(
+        "cst_id", "cst_key", *STATE_COLUMNS, parse_iso_date("cst_create_date").alias("cst_create_date"),
+        F.struct(F.lit(1).alias("source"), F.lit(0).alias("arrival"), F.lit(0).alias("line")).alias("_rank"),
+    )
+
+
+def customer_history_scd2(bronze: DataFrame) -> DataFrame:
+    """Type-2 history of each customer from the CRM records: one row per run of
+    consecutive dated records with the same cleaned names, marital status and gender,
+    with validity dates. Records of the same id and date count once (the smallest)."""
+    return customer_history(_bronze_records(bronze))
+
+
+def customer_history_merge(bronze: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Type-2 customer history with the delivered customer records folded in. On the
+    same id and date a delivered record replaces the CRM one, and among delivered ones
+    the later arrival (then the larger line number) wins, as in the upsert."""
+    new = delivered.select(
+        "cst_id", "cst_key", *STATE_COLUMNS, "cst_create_date",
+        F.struct(
+            F.lit(0).alias("source"),
+            (-F.unix_micros(F.col("arrived_at"))).alias("arrival"),
+            (-F.col("line_no")).alias("line"),
+        ).alias("_rank"),
+    )
+    return customer_history(_bronze_records(bronze).unionByName(new))
+
+
 CUSTOMER_HISTORY_SCD2_SQL = """
 WITH c AS (
   SELECT cst_id, cst_key,
@@ -341,3 +369,46 @@ def dense_key_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trimmed product numbers of the order lines keyed 1..N in binary string order,
     identical under any partitioning."""
     return dense_key_assignment(read_table(spark, folder, "crm_sales_details"))
+
+
+def customer_history_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 customer history with the delivered customer records folded in."""
+    from tessera.plans.deliveries import delivered_customers
+
+    return customer_history_merge(
+        read_table(spark, folder, "crm_cust_info"), delivered_customers(read_table(spark, folder, "feed_lines"))
+    )
+
+
+def _merge_history_sql() -> str:
+    from tessera.plans.deliveries import DELIVERED_CUSTOMERS_SQL
+
+    return DELIVERED_CUSTOMERS_SQL + """
+, recs AS (
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+    CAST(strptime(trim(cst_create_date, ' '), '%Y-%m-%d') AS DATE) AS d, 1 AS src, 0 AS arr, 0 AS ln
+  FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL
+  UNION ALL
+  SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
+    0, -epoch_us(arrived_at), -line_no FROM dc),
+c AS (SELECT cst_id, cst_key,
+    CASE WHEN coalesce(trim(cst_firstname, ' '), '') = '' THEN 'n/a' ELSE trim(cst_firstname, ' ') END AS cst_firstname,
+    CASE WHEN coalesce(trim(cst_lastname, ' '), '') = '' THEN 'n/a' ELSE trim(cst_lastname, ' ') END AS cst_lastname,
+    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+      AS cst_marital_status,
+    CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+    d, src, arr, ln FROM recs),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, d ORDER BY src, arr, ln, cst_key NULLS LAST,
+  cst_firstname NULLS LAST, cst_lastname NULLS LAST, cst_marital_status NULLS LAST, cst_gndr NULLS LAST) AS rn FROM c) t
+  WHERE rn = 1),
+l AS (SELECT *, lag(cst_firstname) OVER w AS pf, lag(cst_lastname) OVER w AS pl, lag(cst_marital_status) OVER w AS pm,
+  lag(cst_gndr) OVER w AS pg, lag(d) OVER w AS pd FROM o WINDOW w AS (PARTITION BY cst_id ORDER BY d)),
+s AS (SELECT * FROM l WHERE pd IS NULL OR pf <> cst_firstname OR pl <> cst_lastname OR pm <> cst_marital_status
+  OR pg <> cst_gndr)
+SELECT cst_id, CAST(row_number() OVER w AS INTEGER) AS version, cst_key, cst_firstname, cst_lastname,
+  cst_marital_status, cst_gndr, d AS valid_from, CAST(lead(d) OVER w - 1 AS DATE) AS valid_to,
+  lead(d) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY cst_id ORDER BY d)"""
+
+
+CUSTOMER_HISTORY_MERGE_SQL = _merge_history_sql()

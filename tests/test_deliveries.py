@@ -106,3 +106,21 @@ def test_line_landing_reruns_land_nothing_twice(spark):
     quarantined = spark.read.parquet(f"{warehouse}/bronze/quarantined_lines")
     assert landed.count() == 4 and landed.select("file_name", "line_no").distinct().count() == 4
     assert sorted(r.reason for r in quarantined.collect()) == ["bad_id", "blank", "field_count", "quote", "too_long"]
+
+
+def test_history_merge_lets_deliveries_replace_same_day_records(spark):
+    from tessera.plans.catalog_reports import customer_history_merge
+
+    bronze = spark.createDataFrame(
+        [(1, "CR1", "Ann", "Lee", "S", "F", "2024-01-01"), (1, "CR1", "Ann", "Lee", "M", "F", "2024-03-01")],
+        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+        "cst_marital_status string, cst_gndr string, cst_create_date string",
+    )
+    rows = customer_file("d.csv", ["1,CR1,Ann,Lee,S,F,2024-03-01", "1,CR1,Ann,Smith,M,F,2024-06-01"])
+    history = customer_history_merge(bronze, delivered_customers(lines_df(spark, rows))).orderBy("version").collect()
+    # The delivery dated 2024-03-01 replaces the CRM record of that day, so status stays
+    # Single until the delivered name change.
+    assert [(r.version, r.cst_lastname, r.cst_marital_status, str(r.valid_from), r.is_current) for r in history] == [
+        (1, "Lee", "Single", "2024-01-01", False),
+        (2, "Smith", "Married", "2024-06-01", True),
+    ]
