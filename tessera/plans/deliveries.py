@@ -32,9 +32,6 @@ from tessera.sources.bronze import BRONZE_TABLES, FEED_COLUMNS, read_table
 from tessera.sources.feeds import FEED_FIELD_COUNTS, FIELD_COLUMNS, as_feed_rows, classify, latest_copies
 from tessera.storage.workspace import fresh_folder
 
-LAYERS = ("bronze", "silver", "gold")
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -100,8 +97,6 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
     rejected entirely and listed with its reason. Files already landed by an earlier
     run are skipped, and each accepted file is written as its own partition, so a rerun
     cannot load a file twice. Returns the rows landed by this run."""
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     classified = classify(latest_copies(lines)).persist()
     verdicts = file_verdicts(classified).persist()
     target = f"{warehouse}/bronze/delivered_files"

@@ -153,8 +153,6 @@ def load_bronze_files(warehouse: Warehouse, files: dict[str, str], label: str =
     from tessera.sources.csv import read_feed_csv, type_bronze
 
     spark = warehouse.spark
-    for layer in ("bronze", "silver", "gold"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     frames = {table: type_bronze(read_feed_csv(spark, path, table), table) for table, path in files.items()}
     run, counts = warehouse.write_layer("bronze", label, frames)
     warehouse.publish_views("bronze", run, list(counts))
