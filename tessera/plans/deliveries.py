@@ -244,6 +244,28 @@ def customer_upsert(bronze: DataFrame, delivered: DataFrame, as_of: dt.datetime
     ).select(*silver_cols, "source")
 
 
+def merge_customers(warehouse, delivered: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    """Merge delivered customer records into the published silver customer table in
+    place: per id the newest record wins, a delivered record beats the table's row on
+    the same date, later arrivals beat earlier ones. Only the customer table is
+    replaced; the other silver tables are carried over. Merging the same delivery again
+    yields the same table. Returns the new customer table."""
+    from tessera.operators.dedup import latest_per_key
+
+    cols = [f.name for f in schema("silver.crm_cust_info").fields]
+    current = warehouse.read("silver", "crm_cust_info").select(
+        *cols, F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(1).alias("_priority"),
+    )
+    new = stamp_load_time(clean_customer_columns(delivered), as_of).select(
+        *cols, "arrived_at", "line_no", F.lit(0).alias("_priority")
+    )
+    winners = latest_per_key(current.unionByName(new), ["cst_id"], _upsert_order()).select(*cols)
+    run, _ = warehouse.replace_tables("silver", "merge", {"crm_cust_info": winners})
+    warehouse.publish_views("silver", run, ["crm_cust_info"])
+    return warehouse.read("silver", "crm_cust_info", run)
+
+
 def customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customers after merging delivered records: per id the newest record wins
     (undated counts as newest); on equal dates a delivered record beats the bronze one, later

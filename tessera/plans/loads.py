@@ -42,8 +42,8 @@ def load_gold(warehouse: Warehouse, silver: dict[str, DataFrame], label: str) ->
     counts = {}
     for name, build in (("dim_customers", dim_customers), ("dim_products", dim_products)):
         counts[name] = warehouse.write_table("gold", run, name, build(silver).frame)
-    stored_c = KeyedFrame(warehouse.read("gold", "dim_customers", run), counts["dim_customers"])
-    stored_p = KeyedFrame(warehouse.read("gold", "dim_products", run), counts["dim_products"])
+    stored_c = KeyedFrame(warehouse.read_written("gold", run, "dim_customers"), counts["dim_customers"])
+    stored_p = KeyedFrame(warehouse.read_written("gold", run, "dim_products"), counts["dim_products"])
     counts["fact_sales"] = warehouse.write_table(
         "gold", run, "fact_sales", fact_sales(silver["crm_sales_details"], stored_c, stored_p)
     )

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "run STRING, label STRING, table_name STRING, rows BIGINT, committed_at TIMESTAMP"
+COMMIT_SCHEMA = "run STRING, label STRING, table_name STRING, rows BIGINT, path STRING, committed_at TIMESTAMP"
 
 
 class Warehouse:
@@ -43,10 +43,14 @@ class Warehouse:
         df.write.parquet(path)
         return self.spark.read.parquet(path).count()
 
-    def commit(self, layer: str, run: str, label: str, counts: dict[str, int]) -> None:
-        """Publish a run: after this its tables are what the layer resolves to."""
+    def commit(
+        self, layer: str, run: str, label: str, counts: dict[str, int], carried: dict[str, tuple[str, int]] | None = None
+    ) -> None:
+        """Publish a run: after this its tables, and any ``carried`` (path, rows) of
+        unchanged tables, are what the layer resolves to."""
         now = self.spark.range(1).select(F.current_timestamp()).first()[0]
-        rows = [(run, label, name, n, now) for name, n in counts.items()]
+        rows = [(run, label, name, n, self.table_path(layer, run, name), now) for name, n in counts.items()]
+        rows += [(run, label, name, n, path, now) for name, (path, n) in (carried or {}).items() if name not in counts]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self._commit_path(layer)}/run={run}"
         )
@@ -77,19 +81,40 @@ class Warehouse:
         self.commit(layer, run, label, counts)
         return run, counts
 
+    def tables(self, layer: str, run: str | None = None) -> dict[str, tuple[str, int]]:
+        """(path, rows) of every table of the layer's latest (or a given) committed run."""
+        commits = self.commits(layer)
+        if commits is None:
+            raise ValueError(f"layer {layer} has no committed run")
+        if run is None:
+            run = commits.agg(F.max("run")).first()[0]
+        rows = commits.where(F.col("run") == F.lit(run)).select("table_name", "path", "rows").collect()
+        if not rows:
+            raise ValueError(f"layer {layer} has no committed run {run}")
+        return {r["table_name"]: (r["path"], int(r["rows"])) for r in rows}
+
     def read(self, layer: str, table: str, run: str | None = None) -> DataFrame:
         """A table of the layer's current (or a given) committed run."""
-        if run is None:
-            current = self.current_run(layer)
-            if current is None:
-                raise ValueError(f"layer {layer} has no committed run")
-            run = current[0]
+        return self.spark.read.parquet(self.tables(layer, run)[table][0])
+
+    def read_written(self, layer: str, run: str, table: str) -> DataFrame:
+        """A table this run has written, before the run is committed."""
         return self.spark.read.parquet(self.table_path(layer, run, table))
 
+    def replace_tables(self, layer: str, label: str, frames: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
+        """Publish new versions of some tables of a layer; the layer's other tables are
+        carried over by reference, not copied."""
+        current = self.tables(layer)
+        run = self.new_run(label)
+        counts = {name: self.write_table(layer, run, name, df) for name, df in frames.items()}
+        self.commit(layer, run, label, counts, carried=current)
+        return run, {**{n: c for n, (_, c) in current.items()}, **counts}
+
     def publish_views(self, layer: str, run: str, tables: list[str]) -> None:
         """Session views ``<layer>_<table>`` over one committed run."""
+        paths = self.tables(layer, run)
         for table in tables:
-            self.read(layer, table, run).createOrReplaceTempView(f"{layer}_{table}")
+            self.spark.read.parquet(paths[table][0]).createOrReplaceTempView(f"{layer}_{table}")
 
 
 def report(spark: SparkSession, layer: str, counts: dict[str, int]) -> DataFrame:

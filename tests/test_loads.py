@@ -42,3 +42,22 @@ def test_refresh_restart_gives_the_same_tables(spark, sf_tiny):
     assert spark.table("gold_fact_sales").count() == dict(((l, t), n) for l, t, n in second)[("gold", "fact_sales")]
     for name in ("dim_customers", "dim_products", "fact_sales"):
         assert table_rows(warehouse, "gold", gold_first, name) == table_rows(warehouse, "gold", gold_second, name)
+
+
+def test_customer_merge_in_place_equals_upsert_and_is_idempotent(spark, sf_tiny):
+    from tessera.plans.deliveries import customer_upsert, delivered_customers, merge_customers
+    from tessera.sources.bronze import read_table
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-wh-"))
+    bronze = read_bronze(spark, sf_tiny)
+    load_silver(warehouse, bronze)
+    before = warehouse.tables("silver")
+    delivered = delivered_customers(read_table(spark, sf_tiny, "feed_lines"))
+    first = sorted(map(tuple, merge_customers(warehouse, delivered).collect()), key=repr)
+    expected = customer_upsert(bronze["crm_cust_info"], delivered).drop("source")
+    assert first == sorted(map(tuple, expected.collect()), key=repr)
+    after = warehouse.tables("silver")
+    assert {t: p for t, (p, _) in after.items() if t != "crm_cust_info"} == {
+        t: p for t, (p, _) in before.items() if t != "crm_cust_info"}
+    second = sorted(map(tuple, merge_customers(warehouse, delivered).collect()), key=repr)
+    assert second == first
