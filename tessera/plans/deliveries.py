@@ -360,6 +360,20 @@ def append_sales(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: d
     return rows
 
 
+def append_sales_to_silver(warehouse, lines: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+    """Append delivered order lines to the published silver sales table, exactly once.
+
+    The appended rows keep their file name and line number, so the table itself records
+    which files it holds: files already in it are skipped, and the rows and that record
+    become visible together in one commit of the silver layer. Returns the rows appended."""
+    silver_ddl = schema("silver.crm_sales_details").simpleString()[len("struct<"):-1].replace(":", " ")
+    current = warehouse.read("silver", "crm_sales_details", schema=f"{silver_ddl}, file_name STRING, line_no BIGINT")
+    done = current.where(F.col("file_name").isNotNull()).select("file_name").distinct()
+    rows = sales_incremental_append(lines, as_of).join(done, "file_name", "left_anti").persist()
+    warehouse.append_to_table("silver", "append", "crm_sales_details", rows)
+    return rows
+
+
 def sales_incremental_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered order lines cleaned by the sales rules, one row per delivered line, with the
     file name and line number they came from."""

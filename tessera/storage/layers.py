@@ -44,13 +44,16 @@ class Warehouse:
         return self.spark.read.parquet(path).count()
 
     def commit(
-        self, layer: str, run: str, label: str, counts: dict[str, int], carried: dict[str, tuple[str, int]] | None = None
+        self, layer: str, run: str, label: str, counts: dict[str, int],
+        carried: dict[str, tuple[list[str], int]] | None = None,
     ) -> None:
-        """Publish a run: after this its tables, and any ``carried`` (path, rows) of
-        unchanged tables, are what the layer resolves to."""
+        """Publish a run: after this its tables, plus the ``carried`` (folders, rows) of
+        tables it keeps from the previous run, are what the layer resolves to."""
         now = self.spark.range(1).select(F.current_timestamp()).first()[0]
         rows = [(run, label, name, n, self.table_path(layer, run, name), now) for name, n in counts.items()]
-        rows += [(run, label, name, n, path, now) for name, (path, n) in (carried or {}).items() if name not in counts]
+        for name, (paths, n) in (carried or {}).items():
+            if name not in counts:
+                rows += [(run, label, name, n, path, now) for path in paths]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self._commit_path(layer)}/run={run}"
         )
@@ -81,8 +84,9 @@ class Warehouse:
         self.commit(layer, run, label, counts)
         return run, counts
 
-    def tables(self, layer: str, run: str | None = None) -> dict[str, tuple[str, int]]:
-        """(path, rows) of every table of the layer's latest (or a given) committed run."""
+    def tables(self, layer: str, run: str | None = None) -> dict[str, tuple[list[str], int]]:
+        """(folders, rows) of every table of the layer's latest (or a given) committed
+        run. A table is the union of its folders; appends add folders."""
         commits = self.commits(layer)
         if commits is None:
             raise ValueError(f"layer {layer} has no committed run")
@@ -91,11 +95,17 @@ class Warehouse:
         rows = commits.where(F.col("run") == F.lit(run)).select("table_name", "path", "rows").collect()
         if not rows:
             raise ValueError(f"layer {layer} has no committed run {run}")
-        return {r["table_name"]: (r["path"], int(r["rows"])) for r in rows}
-
-    def read(self, layer: str, table: str, run: str | None = None) -> DataFrame:
-        """A table of the layer's current (or a given) committed run."""
-        return self.spark.read.parquet(self.tables(layer, run)[table][0])
+        out: dict[str, tuple[list[str], int]] = {}
+        for r in rows:
+            paths, _ = out.get(r["table_name"], ([], 0))
+            out[r["table_name"]] = (sorted(paths + [r["path"]]), int(r["rows"]))
+        return out
+
+    def read(self, layer: str, table: str, run: str | None = None, schema: str | None = None) -> DataFrame:
+        """A table of the layer's current (or a given) committed run, optionally read
+        with an explicit schema (columns missing from some folders read as NULL)."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*self.tables(layer, run)[table][0])
 
     def read_written(self, layer: str, run: str, table: str) -> DataFrame:
         """A table this run has written, before the run is committed."""
@@ -110,11 +120,22 @@ class Warehouse:
         self.commit(layer, run, label, counts, carried=current)
         return run, {**{n: c for n, (_, c) in current.items()}, **counts}
 
+    def append_to_table(self, layer: str, label: str, table: str, df: DataFrame) -> tuple[str, int]:
+        """Publish ``df`` as an addition to a table of the layer: it is written to a new
+        folder and the table's folder list grows by one; nothing is rewritten."""
+        current = self.tables(layer)
+        run = self.new_run(label)
+        added = self.write_table(layer, run, table, df)
+        paths, rows = current.get(table, ([], 0))
+        carried = {**current, table: (paths + [self.table_path(layer, run, table)], rows + added)}
+        self.commit(layer, run, label, {}, carried=carried)
+        return run, added
+
     def publish_views(self, layer: str, run: str, tables: list[str]) -> None:
         """Session views ``<layer>_<table>`` over one committed run."""
         paths = self.tables(layer, run)
         for table in tables:
-            self.spark.read.parquet(paths[table][0]).createOrReplaceTempView(f"{layer}_{table}")
+            self.spark.read.parquet(*paths[table][0]).createOrReplaceTempView(f"{layer}_{table}")
 
 
 def report(spark: SparkSession, layer: str, counts: dict[str, int]) -> DataFrame:

@@ -61,3 +61,20 @@ def test_customer_merge_in_place_equals_upsert_and_is_idempotent(spark, sf_tiny)
         t: p for t, (p, _) in before.items() if t != "crm_cust_info"}
     second = sorted(map(tuple, merge_customers(warehouse, delivered).collect()), key=repr)
     assert second == first
+
+
+def test_sales_append_into_silver_is_exactly_once(spark, sf_tiny):
+    from tessera.plans.deliveries import append_sales_to_silver
+    from tessera.sources.bronze import read_table
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-wh-"))
+    bronze = read_bronze(spark, sf_tiny)
+    load_silver(warehouse, bronze)
+    base = warehouse.read("silver", "crm_sales_details").count()
+    lines = read_table(spark, sf_tiny, "feed_lines")
+    added = append_sales_to_silver(warehouse, lines).count()
+    assert added > 0
+    assert warehouse.read("silver", "crm_sales_details").count() == base + added
+    assert append_sales_to_silver(warehouse, lines).count() == 0
+    assert warehouse.read("silver", "crm_sales_details").count() == base + added
+    assert warehouse.tables("silver")["crm_sales_details"][1] == base + added
