@@ -28,7 +28,7 @@ from tessera.plans.silver import (
 )
 from tessera.operators.conform import conform, stamp_load_time
 from tessera.schemas import schema
-from tessera.sources.bronze import BRONZE_TABLES, FEED_COLUMNS, read_table
+from tessera.sources.bronze import BRONZE_TABLES, FEED_COLUMNS, bronze_ddl, read_table
 from tessera.sources.feeds import FEED_FIELD_COUNTS, FIELD_COLUMNS, as_feed_rows, classify, latest_copies
 from tessera.storage.workspace import fresh_folder
 
@@ -115,6 +115,27 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
     return landed.select("feed", "file_name", "line_no", *FIELD_COLUMNS)
 
 
+def append_files_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
+    """Append every accepted delivered file (all its data lines well formed) to the
+    published bronze table of its feed, exactly once. Rows keep their file name and line
+    number, so each feed table records which files it holds; files already in it are
+    skipped, and a file's rows become visible in one commit. Returns (feed, file_name,
+    line_no) of the rows appended."""
+    from tessera.sources.csv import type_bronze
+
+    classified = classify(latest_copies(lines)).persist()
+    accepted = file_verdicts(classified).where("accepted").select("file_name")
+    appended = []
+    for feed in FEED_FIELD_COUNTS:
+        current = warehouse.read("bronze", feed, schema=f"{bronze_ddl(feed)}, file_name STRING, line_no BIGINT")
+        done = current.where(F.col("file_name").isNotNull()).select("file_name").distinct()
+        rows = as_feed_rows(classified.join(accepted, "file_name", "left_semi"), feed).join(done, "file_name", "left_anti")
+        typed = type_bronze(rows, feed, keep=("file_name", "line_no")).persist()
+        warehouse.append_to_table("bronze", "files", feed, typed)
+        appended.append(typed.select(F.lit(feed).alias("feed"), "file_name", "line_no"))
+    return reduce(lambda a, b: a.unionByName(b), appended)
+
+
 def load_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land whole delivered files into bronze: a file with any malformed data line is rejected
     entirely and listed with its reason."""

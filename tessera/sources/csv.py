@@ -37,9 +37,9 @@ def read_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
-def type_bronze(df: DataFrame, table: str) -> DataFrame:
+def type_bronze(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast the integer columns strictly and reject text over the column limit
-    (trailing spaces beyond it are tolerated)."""
+    (trailing spaces beyond it are tolerated); columns named in ``keep`` pass through."""
     cols = []
     for c in FEED_COLUMNS[table]:
         if c in BRONZE_TYPES:
@@ -50,4 +50,4 @@ def type_bronze(df: DataFrame, table: str) -> DataFrame:
             cols.append(
                 F.when(too_long, F.raise_error(F.concat(F.lit(f"value too long for {c}: "), v))).otherwise(v).alias(c)
             )
-    return df.select(*cols)
+    return df.select(*cols, *keep)

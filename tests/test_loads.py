@@ -78,3 +78,24 @@ def test_sales_append_into_silver_is_exactly_once(spark, sf_tiny):
     assert append_sales_to_silver(warehouse, lines).count() == 0
     assert warehouse.read("silver", "crm_sales_details").count() == base + added
     assert warehouse.tables("silver")["crm_sales_details"][1] == base + added
+
+
+def test_file_append_into_bronze_is_exactly_once(spark, sf_tiny):
+    from tessera.plans.deliveries import append_files_to_bronze, file_verdicts
+    from tessera.sources.bronze import read_table
+    from tessera.sources.feeds import classify, latest_copies
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-wh-"))
+    bronze = read_bronze(spark, sf_tiny)
+    warehouse.write_layer("bronze", "initial", bronze)
+    base = {t: warehouse.read("bronze", t).count() for t in ("crm_cust_info", "crm_sales_details")}
+    lines = read_table(spark, sf_tiny, "feed_lines")
+    added = append_files_to_bronze(warehouse, lines).collect()
+    classified = classify(latest_copies(lines))
+    accepted = file_verdicts(classified).where("accepted").select("file_name")
+    expected = classified.join(accepted, "file_name", "left_semi").groupBy("feed").count().collect()
+    assert {r.feed: r["count"] for r in expected} == {
+        f: sum(1 for a in added if a.feed == f) for f in ("crm_cust_info", "crm_sales_details")}
+    for t, n in base.items():
+        assert warehouse.read("bronze", t).count() == n + sum(1 for a in added if a.feed == t)
+    assert append_files_to_bronze(warehouse, lines).count() == 0
