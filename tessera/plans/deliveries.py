@@ -136,6 +136,25 @@ def append_files_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), appended)
 
 
+def append_lines_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
+    """Append every loaded delivered line (quarantined ones are left out) to the
+    published bronze table of its feed, exactly once per (file, line): rows keep their
+    file name and line number, lines already in the table are skipped, and each feed's
+    new lines become visible in one commit. Returns (feed, file_name, line_no) appended."""
+    from tessera.sources.csv import type_bronze
+
+    classified = classify(latest_copies(lines)).persist()
+    appended = []
+    for feed in FEED_FIELD_COUNTS:
+        current = warehouse.read("bronze", feed, schema=f"{bronze_ddl(feed)}, file_name STRING, line_no BIGINT")
+        done = current.where(F.col("file_name").isNotNull()).select("file_name", "line_no")
+        rows = as_feed_rows(classified, feed).join(done, ["file_name", "line_no"], "left_anti")
+        typed = type_bronze(rows, feed, keep=("file_name", "line_no")).persist()
+        warehouse.append_to_table("bronze", "lines", feed, typed)
+        appended.append(typed.select(F.lit(feed).alias("feed"), "file_name", "line_no"))
+    return reduce(lambda a, b: a.unionByName(b), appended)
+
+
 def load_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land whole delivered files into bronze: a file with any malformed data line is rejected
     entirely and listed with its reason."""

@@ -99,3 +99,17 @@ def test_file_append_into_bronze_is_exactly_once(spark, sf_tiny):
     for t, n in base.items():
         assert warehouse.read("bronze", t).count() == n + sum(1 for a in added if a.feed == t)
     assert append_files_to_bronze(warehouse, lines).count() == 0
+
+
+def test_line_append_into_bronze_is_exactly_once(spark, sf_tiny):
+    from tessera.plans.deliveries import append_lines_to_bronze, ingest_delivery_quarantine
+    from tessera.sources.bronze import read_table
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-wh-"))
+    warehouse.write_layer("bronze", "initial", read_bronze(spark, sf_tiny))
+    lines = read_table(spark, sf_tiny, "feed_lines")
+    added = append_lines_to_bronze(warehouse, lines).collect()
+    loaded = ingest_delivery_quarantine(lines).where("status = 'loaded'")
+    assert sorted((a.file_name, a.line_no) for a in added) == sorted(
+        (r.file_name, r.line_no) for r in loaded.select("file_name", "line_no").collect())
+    assert append_lines_to_bronze(warehouse, lines).count() == 0
