@@ -8,9 +8,8 @@ other have the same sources, so they are compacted into one path, a repeated pas
 with the coordinates of its first source. Joining the places where a path begins with
 its first source tells which copies to remove.
 
-Recurring anchors and path heads travel to the documents as bit sets of at most
-``FILTER_BITS`` bits. A full bit set only lets more windows through to the exact
-counts; it never loses one.
+Recurring anchors and path heads travel to the documents as bit sets of bounded size. A
+full bit set only lets more windows through to the exact counts; it never loses one.
 
 Words are runs without ASCII white space, compared as they are. A copy is later if its
 doc_id is larger, or its place in the same document. Null ids count as the smallest;
@@ -24,15 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.bits import BitSet
 from tessera.llm.tables import read, written
 from tessera.llm.words import EXACT, chunks, find_words, mix, run_hashes
 
 WINDOW, ANCHOR = 20, 10
-FILTER_BITS = 1 << 28
 #: Paths are cut at multiples of this many words, so that no task sorts a long text.
 PATH_RANGE = 4096
 _FIRST = -(1 << 63)
@@ -87,36 +85,19 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": anchors.view(np.int64), "n": counts})
 
 
-def _bit_set(keys: DataFrame) -> tuple[Broadcast, int]:
-    """A bit set of hashes, about sixteen bits for each up to ``FILTER_BITS``."""
-    size = min(FILTER_BITS, 1 << max(10, int(keys.count() * 16 - 1).bit_length()))
-    place = F.col("key").bitwiseAND(F.lit(size - 1))
-    bit = F.expr("shiftleft(1L, cast(place & 63 AS int))")
-    words = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-    found = words.agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return keys.sparkSession.sparkContext.broadcast(bits), size
-
-
-def _held(bits: np.ndarray, size: int, keys: np.ndarray) -> np.ndarray:
-    place = (keys & np.uint64(size - 1)).astype(np.int64)
-    return (bits[place >> 6] >> (place & 63)) & 1 == 1
-
-
 def _edges(documents: DataFrame, keys: DataFrame, by_anchor: bool) -> DataFrame:
     """Windows (key, check, doc, start) whose anchor, or which themselves, may be in keys."""
-    bits, size = _bit_set(keys)
+    known = BitSet.of(keys)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words, first in _documents(batches):
             starts, anchors, _ = _windows(words, first)
             if by_anchor:
-                passed = _held(bits.value, size, anchors)
+                passed = known.may_hold(anchors)
                 starts, anchors = starts[passed], anchors[passed]
             hashes = run_hashes(words, starts, starts + WINDOW) if len(starts) else anchors
             if not by_anchor:
-                passed = _held(bits.value, size, hashes)
+                passed = known.may_hold(hashes)
                 starts, anchors, hashes = starts[passed], anchors[passed], hashes[passed]
             text = np.searchsorted(first, starts, "right") - 1
             yield pa.record_batch(
