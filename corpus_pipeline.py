@@ -8,6 +8,7 @@ a lost executor costs no more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import contamination, languages, lines, mixing, near_duplicates
 from tessera.llm.tables import read, written
@@ -20,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
-    return lines.remove_shared_lines(docs)
+    return lines.remove_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or sample documents so that the sources reach their target weights."""
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

@@ -229,10 +229,8 @@ def drop_shared_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
 
 
 def remove_shared_lines(documents: DataFrame) -> DataFrame:
-    """Documents without the lines they share; those left without any text go."""
-    cleaned = drop_shared_lines(documents, LineIndex.of(documents))
-    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(documents.columns)
+    """Documents without the lines they share with others, columns unchanged."""
+    return drop_shared_lines(documents, LineIndex.of(documents)).select(documents.columns)
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
