@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bits import BitSet
 from tessera.llm.tables import read, written
-from tessera.llm.words import EXACT, chunks, find_words, mix, run_hashes
+from tessera.llm.words import EXACT, chunks, find_words, run_hashes
 
 WINDOW, ANCHOR = 20, 10
 #: Paths are cut at multiples of this many words, so that no task sorts a long text.
@@ -86,7 +86,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edges(documents: DataFrame, keys: DataFrame, by_anchor: bool) -> DataFrame:
-    """Windows (key, check, doc, start) whose anchor, or which themselves, may be in keys."""
+    """Windows (key, doc, start) whose anchor, or which themselves, may be in keys."""
     known = BitSet.of(keys)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,61 +94,60 @@ def _edges(documents: DataFrame, keys: DataFrame, by_anchor: bool) -> DataFrame:
             starts, anchors, _ = _windows(words, first)
             if by_anchor:
                 passed = known.may_hold(anchors)
-                starts, anchors = starts[passed], anchors[passed]
-            hashes = run_hashes(words, starts, starts + WINDOW) if len(starts) else anchors
+                starts = starts[passed]
+            hashes = run_hashes(words, starts, starts + WINDOW)
             if not by_anchor:
                 passed = known.may_hold(hashes)
-                starts, anchors, hashes = starts[passed], anchors[passed], hashes[passed]
+                starts, hashes = starts[passed], hashes[passed]
             text = np.searchsorted(first, starts, "right") - 1
             yield pa.record_batch(
                 {
                     "key": hashes.view(np.int64),
-                    "check": mix(anchors).view(np.int64).astype(np.int32),
                     "doc": ids[text],
                     "start": (starts - first[text]).astype(np.int32),
                 }
             )
 
-    return documents.select("doc_id", "text").mapInArrow(emit, "key long, check int, doc long, start int")
+    return documents.select("doc_id", "text").mapInArrow(emit, "key long, doc long, start int")
 
 
 def _sources(back: int) -> Column:
     """A sum over all places of an edge, or the places just before them."""
-    return F.sum(F.shiftright(F.xxhash64("doc", F.col("start") - back), 24))
+    return F.sum(F.shiftright(F.xxhash64("doc", F.col("start") - back), 32))
 
 
 def repeated_paths(documents: DataFrame) -> DataFrame:
     """Maximal passages whose windows all recur together.
 
-    One row per path: key and check of its first window, number of windows, number of
+    One row per path: key of its first window, number of windows, number of
     sources, and the first source (doc, start).
     """
     anchors = documents.select("doc_id", "text").mapInArrow(_anchors, "key long, n long")
     recurring = anchors.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
     windows = _edges(documents, written(recurring, "anchors"), by_anchor=True)
-    edges = windows.groupBy("key", "check").agg(
+    edges = windows.groupBy("key").agg(
         F.count("*").alias("sources"),
         F.min(F.struct("doc", "start")).alias("first"),
         _sources(0).alias("here"),
         _sources(1).alias("before"),
     )
-    edges = edges.where("sources > 1").select("key", "check", "sources", "first.*", "here", "before")
+    edges = edges.where("sources > 1").select("key", "sources", "first.*", "here", "before")
     part = Window.partitionBy("doc", F.expr(f"start div {PATH_RANGE}")).orderBy("start")
     follows = (F.lag("start").over(part) == F.col("start") - 1) & (F.lag("here").over(part) == F.col("before"))
     heads = edges.withColumn("head", ~F.coalesce(follows, F.lit(False)))
     runs = heads.withColumn("path", F.count_if("head").over(part))
     paths = runs.groupBy("doc", F.expr(f"start div {PATH_RANGE}").alias("range"), "path").agg(
-        F.min(F.struct("start", "key", "check", "sources")).alias("head"), F.count("*").alias("windows")
+        F.min(F.struct("start", "key", "sources")).alias("head"), F.count("*").alias("windows")
     )
-    return paths.select("head.key", "head.check", "windows", "head.sources", "doc", "head.start")
+    return paths.select("head.key", "windows", "head.sources", "doc", "head.start")
 
 
 def later_copies(documents: DataFrame, paths: DataFrame) -> DataFrame:
     """Spans of words (doc, start, words) that repeat an earlier source of a path."""
-    firsts = paths.select("key", "check", "windows", F.col("doc").alias("of"), F.col("start").alias("at"))
+    firsts = paths.select("key", "windows", F.col("doc").alias("of"), F.col("start").alias("at"))
     places = _edges(documents, paths.select("key"), by_anchor=False)
     later = (F.col("doc") != F.col("of")) | (F.col("start") != F.col("at"))
-    spans = places.join(firsts, ["key", "check"]).where(later)
+    spans = places.join(firsts, "key").where(later)
     return spans.select("doc", "start", (F.col("windows") + WINDOW - 1).cast("int").alias("words"))
 
 
