@@ -117,7 +117,8 @@ def _matches(column: pa.Array, windows: Windows, size: int) -> pa.Array:
     words[np.arange(len(found.hashes)) + np.repeat(np.arange(len(counts)), counts)] = found.hashes
     text = window = at = np.zeros(0, np.int64)
     if len(found.hashes) and len(windows.sizes):
-        order = suffix_array(words, size)[size:]  # the padding at the end sorts first
+        order = suffix_array(words, size)
+        order = order[order < len(words) - size]
         low, high = _bound(words, order, windows, False), _bound(words, order, windows, True)
         window = np.repeat(np.arange(len(low)), high - low)
         at = order[np.arange(len(window)) + np.repeat(low - np.cumsum(high - low) + high - low, high - low)]
