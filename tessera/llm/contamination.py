@@ -129,7 +129,7 @@ def _matches(column: pa.Array, windows: Windows, size: int) -> pa.Array:
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(at - place) != 0) | (np.diff(at) != 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
+    last = np.append(first, len(at))[1:] - 1
     matches = pa.StructArray.from_arrays(
         [
             pa.array(windows.names[item[first]], pa.string()),
