@@ -1,4 +1,4 @@
-"""Parse delimited text lines with built-in expressions.
+"""Parse delimited text lines with Spark's own CSV reader.
 
 A line is split on commas outside double quotes. Inside quotes a doubled quote stands
 for one quote. An unquoted empty field is NULL while a quoted empty field is the empty
@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after its leading comma: unquoted characters or quoted sections, where a
-# quoted section may run to the end of the line when its closing quote is missing.
-_FIELD = r',((?:[^,"]|"(?:[^"]|"")*(?:"|$))*)'
-# Pieces of one field: a quoted section (closed or not) or a run of unquoted characters.
-_SECTION = r'"(?:[^"]|"")*(?:"|$)|[^"]+'
-_QUOTED = r'^"((?:[^"]|"")*)"?$'
+# Marks an unquoted empty field while a line is parsed; it never occurs in a feed.
+_MISSING = "\u0001"
+_BROKEN = "broken"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -34,32 +31,13 @@ def has_open_quote(line: Column) -> Column:
     return (quotes % F.lit(2)) == F.lit(1)
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields as raw text, quotes still in place (an array of strings)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-
-
-def unquote(token: Column) -> Column:
-    """Field value of one raw token: NULL for an unquoted empty field, quoted sections
-    unwrapped with doubled quotes collapsed."""
-    sections = F.regexp_extract_all(token, F.lit(_SECTION), 0)
-    unwrapped = F.transform(
-        sections,
-        lambda s: F.when(
-            s.startswith('"'),
-            F.replace(F.regexp_replace(s, _QUOTED, "$1"), F.lit('""'), F.lit('"')),
-        ).otherwise(s),
-    )
-    return (
-        F.when(token == F.lit(""), F.lit(None).cast("string"))
-        .when(~token.contains('"'), token)
-        .otherwise(F.array_join(unwrapped, ""))
-    )
-
-
-def parse_fields(line: Column) -> Column:
-    """Field values of a line (array of strings, NULL elements for unquoted empties)."""
-    return F.transform(raw_fields(line), unquote)
+def parse_fields(line: Column, count: int) -> Column:
+    """The ``count`` field values of a line as an array of strings; NULL if the line has
+    another number of fields."""
+    names = [f"c{i}" for i in range(count)]
+    options = {"escape": '"', "nullValue": _MISSING, "emptyValue": "", "columnNameOfCorruptRecord": _BROKEN}
+    parsed = F.from_csv(line, ", ".join(f"{name} STRING" for name in [*names, _BROKEN]), options)
+    return F.when(parsed[_BROKEN].isNull(), F.array(*(parsed[name] for name in names)))
 
 
 def any_longer_than(values: Column, limit: int) -> Column:

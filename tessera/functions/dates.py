@@ -35,17 +35,23 @@ def parse_iso_date(c: str | Column, lenient: bool = False) -> Column:
     return parsed if lenient else _strict(text, parsed, "ISO date")
 
 
-def parse_compact_date(c: str | Column) -> Column:
+def parse_compact_date(c: str | Column, lenient: bool = False) -> Column:
     """Compact ``YYYYMMDD`` text as a DATE.
 
     NULL when the text is NULL, numerically zero or not exactly eight characters long.
-    Other text must be an integer and a real calendar date, else the job fails. The
-    date is built from the integer's digits, which avoids a text parser per row."""
+    Other text must be eight digits and a real calendar date, else the job fails (NULL in
+    the lenient form). The date is built from the integer's digits, which avoids a text
+    parser per row."""
     text = _col(c)
+    if lenient:
+        dashed = F.regexp_replace(text, "^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
+        return F.when((F.length(text) == 8) & (dashed != text), dashed.try_cast("date"))
     number = strict_int(text, "bigint", "integer date")
     parsed = F.make_date(
         (number / F.lit(10000)).cast("int"), ((number / F.lit(100)) % F.lit(100)).cast("int"), (number % F.lit(100)).cast("int")
     )
+    digits = (number >= F.lit(10_000_000)) | text.rlike("^[0-9]{8}$")
+    parsed = F.when(digits, parsed)
     invalid = text.isNull() | (number == F.lit(0)) | (F.length(text) != F.lit(8))
     return F.when(invalid, F.lit(None).cast("date")).otherwise(_strict(text, parsed, "compact date"))
 

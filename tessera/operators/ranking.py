@@ -7,11 +7,14 @@ shuffled, and full ranks reuse the distributed dense-key assigner.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import assign_dense_keys
 
+# Distinct values whose running total one task computes.
+RANK_RANGE = 100_000
+
 
 def top_ranked(df: DataFrame, value: str, n: int, rank_name: str = "rank") -> DataFrame:
     """Rows whose competition rank by ``value`` descending is at most ``n`` (ties can
@@ -42,12 +45,16 @@ def top_ranked(df: DataFrame, value: str, n: int, rank_name: str = "rank") -> Da
 
 
 def competition_rank(df: DataFrame, order: Column, value: str, rank_name: str) -> DataFrame:
-    """Add ``rank_name``: 1 plus the number of rows that come strictly before this row's
-    ``value`` under ``order`` (rows with equal values share a rank).
-
-    Rows are numbered 1..N in ``order`` by the distributed key assigner; a value's rank is
-    the smallest number among its rows, joined back on the value."""
-    numbered = assign_dense_keys(df.select(value), [order], "_seq").frame
-    first = numbered.groupBy(value).agg(F.min("_seq").alias("_first"))
-    out = df.join(first, df[value].eqNullSafe(first[value]), "left").drop(first[value])
-    return out.withColumn(rank_name, F.col("_first").cast("int")).drop("_first")
+    """Add ``rank_name`` (BIGINT): 1 plus the number of rows that come strictly before this
+    row's ``value`` under ``order`` (rows with equal values share a rank).
+
+    Rows are counted per distinct value first, so a very common value is one row. The
+    distinct values get running totals range by range, and join back on the value."""
+    counts = assign_dense_keys(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")), [order], "_seq").frame
+    counts = counts.withColumn("_range", F.expr(f"_seq div {RANK_RANGE}"))
+    sums = counts.groupBy("_range").agg(F.sum("_n").alias("_in_range"))
+    sums = sums.withColumn("_before", F.sum("_in_range").over(Window.orderBy("_range")) - F.col("_in_range"))
+    inside = F.sum("_n").over(Window.partitionBy("_range").orderBy("_seq")) - F.col("_n")
+    first = counts.withColumn("_inside", inside).join(sums, "_range")
+    first = first.select(F.col(value).alias("_value"), (F.col("_before") + F.col("_inside") + 1).alias(rank_name))
+    return df.join(first, df[value].eqNullSafe(first["_value"]), "left").drop("_value")

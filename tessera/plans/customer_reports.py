@@ -92,7 +92,7 @@ def rfm_scores(g: Gold, report_date: dt.date = REPORT_DATE) -> DataFrame:
     # Worse first: longer since the last order, fewer orders, less revenue.
     ranked = competition_rank(base, F.col("recency_days").desc_nulls_last(), "recency_days", "_r")
     ranked = competition_rank(ranked, F.col("frequency").asc_nulls_last(), "frequency", "_f")
-    ranked = competition_rank(ranked, F.col("monetary").asc_nulls_last(), "monetary", "_m")
+    ranked = competition_rank(ranked, F.col("monetary").asc_nulls_first(), "monetary", "_m")
     scored = ranked.select(
         "customer_key", "recency_days", "frequency", "monetary",
         _score("_r", n).alias("r_score"), _score("_f", n).alias("f_score"), _score("_m", n).alias("m_score"),
@@ -106,7 +106,7 @@ RFM_SCORES_SQL = warehouse_sql(LIFETIME_SQL + """
 r AS (SELECT *, count(*) OVER () AS n,
   rank() OVER (ORDER BY recency_days DESC NULLS LAST) AS rr,
   rank() OVER (ORDER BY frequency ASC NULLS LAST) AS fr,
-  rank() OVER (ORDER BY monetary ASC NULLS LAST) AS mr FROM base),
+  rank() OVER (ORDER BY monetary ASC NULLS FIRST) AS mr FROM base),
 s AS (SELECT customer_key, recency_days, frequency, monetary,
   CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER) AS r_score, CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER) AS f_score,
   CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS m_score FROM r)

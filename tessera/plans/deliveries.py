@@ -59,8 +59,8 @@ def land_lines(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFra
             new = new.join(previous.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     new = new.persist()
     loaded = with_field_columns_frame(new.where(F.col("status") == F.lit("loaded")))
-    _append_by_file(loaded.select("feed", "file_name", "line_no", "arrived_at", *FIELD_COLUMNS), loaded_path)
-    _append_by_file(
+    _append(loaded.select("feed", "file_name", "line_no", "arrived_at", *FIELD_COLUMNS), loaded_path)
+    _append(
         new.where(F.col("status") == F.lit("quarantined")).select(
             "feed", "file_name", "line_no", "arrived_at", "reason", "line"
         ),
@@ -73,8 +73,19 @@ def with_field_columns_frame(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.get(F.col("fields"), i) for i, c in enumerate(FIELD_COLUMNS)})
 
 
-def _append_by_file(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("file_name").parquet(path)
+def _append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").parquet(path)
+
+
+def _append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Append the rows whose (file_name, line_no) the table does not hold yet, in one
+    commit marked with a load id, and return them as read back from the table."""
+    previous = _read_or_none(spark, path)
+    if previous is not None:
+        rows = rows.join(previous.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    load, columns = uuid.uuid4().hex, rows.columns
+    _append(rows.withColumn("load_id", F.lit(load)), path)
+    return spark.read.parquet(path).where(F.col("load_id") == F.lit(load)).select(columns)
 
 
 def ingest_delivery_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,31 +105,27 @@ def file_verdicts(classified: DataFrame) -> DataFrame:
 
 def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
     """Land whole delivered files into bronze: a file with any malformed data line is
-    rejected entirely and listed with its reason. Files already landed by an earlier
-    run are skipped, and each accepted file is written as its own partition, so a rerun
-    cannot load a file twice. Returns the rows landed by this run."""
+    rejected entirely and listed with its reason. Lines already landed by an earlier run
+    are skipped, so a rerun adds nothing and a late line of a landed file is added alone.
+    Returns the rows landed by this run."""
     classified = classify(latest_copies(lines)).persist()
-    verdicts = file_verdicts(classified).persist()
-    target = f"{warehouse}/bronze/delivered_files"
+    verdicts = file_verdicts(classified)
     accepted = verdicts.where("accepted").select("file_name")
-    previous = _read_or_none(spark, target)
-    if previous is not None:
-        accepted = accepted.join(previous.select("file_name").distinct(), "file_name", "left_anti")
-    rows = with_field_columns_frame(classified.join(accepted, "file_name", "left_semi")).select(
-        "feed", "file_name", "line_no", *FIELD_COLUMNS
+    rows = with_field_columns_frame(classified.join(accepted, "file_name", "left_semi"))
+    landed = _append_new_lines(
+        spark, rows.select("feed", "file_name", "line_no", *FIELD_COLUMNS), f"{warehouse}/bronze/delivered_files"
     )
-    _append_by_file(rows, target)
     verdicts.where(~F.col("accepted")).select("feed", "file_name", "reason").write.parquet(
         f"{warehouse}/bronze/rejected_files/run={uuid.uuid4().hex}"
     )
-    landed = spark.read.parquet(target).join(accepted, "file_name", "left_semi")
-    return landed.select("feed", "file_name", "line_no", *FIELD_COLUMNS)
+    classified.unpersist()
+    return landed
 
 
 def append_files_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
     """Append every accepted delivered file (all its data lines well formed) to the
     published bronze table of its feed, exactly once. Rows keep their file name and line
-    number, so each feed table records which files it holds; files already in it are
+    number, so each feed table records which lines it holds; lines already in it are
     skipped, and a file's rows become visible in one commit. Returns (feed, file_name,
     line_no) of the rows appended."""
     from tessera.sources.csv import type_bronze
@@ -128,8 +135,9 @@ def append_files_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
     appended = []
     for feed in FEED_FIELD_COUNTS:
         current = warehouse.read("bronze", feed, schema=f"{bronze_ddl(feed)}, file_name STRING, line_no BIGINT")
-        done = current.where(F.col("file_name").isNotNull()).select("file_name").distinct()
-        rows = as_feed_rows(classified.join(accepted, "file_name", "left_semi"), feed).join(done, "file_name", "left_anti")
+        done = current.where(F.col("file_name").isNotNull()).select("file_name", "line_no")
+        rows = as_feed_rows(classified.join(accepted, "file_name", "left_semi"), feed)
+        rows = rows.join(done, ["file_name", "line_no"], "left_anti")
         typed = type_bronze(rows, feed, keep=("file_name", "line_no")).persist()
         warehouse.append_to_table("bronze", "files", feed, typed)
         appended.append(typed.select(F.lit(feed).alias("feed"), "file_name", "line_no"))
@@ -385,31 +393,26 @@ def sales_incremental_append(
 
 
 def append_sales(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
-    """Append delivered order lines to the cleaned sales table exactly once: files
-    already appended are skipped, each file is written as its own partition (a retry
-    rewrites it), and skipped lines are listed in a table of their own."""
-    target = f"{warehouse}/silver/crm_sales_details_appended"
-    rows = sales_incremental_append(lines, as_of)
-    previous = _read_or_none(spark, target)
-    if previous is not None:
-        rows = rows.join(previous.select("file_name").distinct(), "file_name", "left_anti")
-    rows = rows.persist()
-    _append_by_file(rows, target)
+    """Append delivered order lines to the cleaned sales table exactly once per (file,
+    line); skipped lines are listed in a table of their own. Returns the rows appended."""
+    appended = _append_new_lines(
+        spark, sales_incremental_append(lines, as_of), f"{warehouse}/silver/crm_sales_details_appended"
+    )
     _, skipped = delivered_sales(lines)
     skipped.write.parquet(f"{warehouse}/silver/crm_sales_details_skipped_lines/run={uuid.uuid4().hex}")
-    return rows
+    return appended
 
 
 def append_sales_to_silver(warehouse, lines: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
     """Append delivered order lines to the published silver sales table, exactly once.
 
     The appended rows keep their file name and line number, so the table itself records
-    which files it holds: files already in it are skipped, and the rows and that record
+    which lines it holds: lines already in it are skipped, and the rows and that record
     become visible together in one commit of the silver layer. Returns the rows appended."""
     silver_ddl = schema("silver.crm_sales_details").simpleString()[len("struct<"):-1].replace(":", " ")
     current = warehouse.read("silver", "crm_sales_details", schema=f"{silver_ddl}, file_name STRING, line_no BIGINT")
-    done = current.where(F.col("file_name").isNotNull()).select("file_name").distinct()
-    rows = sales_incremental_append(lines, as_of).join(done, "file_name", "left_anti").persist()
+    done = current.where(F.col("file_name").isNotNull()).select("file_name", "line_no")
+    rows = sales_incremental_append(lines, as_of).join(done, ["file_name", "line_no"], "left_anti").persist()
     warehouse.append_to_table("silver", "append", "crm_sales_details", rows)
     return rows
 
@@ -436,7 +439,7 @@ r AS (SELECT *, CASE WHEN trim(t, ' ') = '' THEN 'blank'
     WHEN (length(t) - length(replace(t, '"', ''))) % 2 = 1 THEN 'quote'
     WHEN len(fields) <> CASE feed WHEN 'crm_cust_info' THEN 7 WHEN 'crm_sales_details' THEN 9 END THEN 'field_count'
     WHEN coalesce(list_bool_or(list_transform(fields, lambda v: length(rtrim(v, ' ')) > 50)), false) THEN 'too_long'
-    WHEN feed = 'crm_cust_info' AND trim(fields[1], ' ') <> '' AND TRY_CAST(trim(fields[1], ' ') AS BIGINT) IS NULL
+    WHEN feed = 'crm_cust_info' AND fields[1] IS NOT NULL AND TRY_CAST(trim(fields[1], ' ') AS BIGINT) IS NULL
       THEN 'bad_id' END AS reason FROM q)"""
 
 INGEST_DELIVERY_QUARANTINE_SQL = FEED_LINES_SQL + """

@@ -24,6 +24,7 @@ from tessera.operators.keys import KeyedFrame, assign_dense_keys
 from tessera.operators.lookup import left_lookup
 from tessera.plans.silver import LOAD_INSTANT, SILVER_SQL, read_silver
 from tessera.schemas import schema
+from tessera.sources.bronze import folder_state
 
 CUSTOMER_KEY_ORDER = (
     "customer_id", "customer_number", "first_name", "last_name", "gender", "birth_date", "country",
@@ -141,7 +142,7 @@ def build_gold(silver: dict[str, DataFrame]) -> Gold:
     return Gold(customers.frame, products.frame, fact, customers.rows, products.rows)
 
 
-_BUILDS: dict[tuple[str, str, dt.datetime], Gold] = {}
+_BUILDS: dict[tuple[str, str, dt.datetime], tuple[str, Gold]] = {}
 
 
 def gold_from_bronze(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_INSTANT) -> Gold:
@@ -150,18 +151,22 @@ def gold_from_bronze(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD
     The keyed dimensions of a (folder, load instant) are built once per Spark
     application and the fact is persisted (memory and disk; lost blocks are recomputed
     from lineage), so every report of the session reads one build, as it would read a
-    published gold layer. Call ``forget_gold_builds`` after the bronze folder changed."""
+    published gold layer. A build is replaced when the bronze tables have changed."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), as_of)
-    if key not in _BUILDS:
+    state = folder_state(spark, folder)
+    if key not in _BUILDS or _BUILDS[key][0] != state:
+        if key in _BUILDS:
+            _BUILDS[key][1].fact_sales.unpersist()
         built = build_gold(read_silver(spark, folder, as_of))
         fact = built.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
-        _BUILDS[key] = Gold(built.dim_customers, built.dim_products, fact, built.customer_rows, built.product_rows)
-    return _BUILDS[key]
+        gold = Gold(built.dim_customers, built.dim_products, fact, built.customer_rows, built.product_rows)
+        _BUILDS[key] = state, gold
+    return _BUILDS[key][1]
 
 
 def forget_gold_builds() -> None:
     """Drop remembered gold builds so the next report rebuilds from bronze."""
-    for g in _BUILDS.values():
+    for _, g in _BUILDS.values():
         g.fact_sales.unpersist()
     _BUILDS.clear()
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.keys import KeyedFrame
 from tessera.plans.gold import dim_customers, dim_products, fact_sales, gold_from_bronze, warehouse_sql
 from tessera.plans.silver import LOAD_INSTANT, SILVER_BUILDERS, build_silver
-from tessera.sources.bronze import read_bronze
+from tessera.sources.bronze import folder_state, read_bronze
 from tessera.storage.layers import Warehouse, report
 from tessera.storage.workspace import fresh_folder
 
@@ -52,13 +52,15 @@ def load_gold(warehouse: Warehouse, silver: dict[str, DataFrame], label: str) ->
     return report(warehouse.spark, "gold", counts)
 
 
-def warehouse_refresh(warehouse: Warehouse, bronze: dict[str, DataFrame], as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
-    """Silver refresh then gold publish for one load instant. A silver run already
-    committed for this instant is reused, so a refresh restarted after a stop resumes
-    at gold and ends with the same nine tables."""
-    label = _label(as_of)
-    current = warehouse.current_run("silver", label)
-    if current is None:
+def warehouse_refresh(
+    warehouse: Warehouse, bronze: dict[str, DataFrame], as_of: dt.datetime = LOAD_INSTANT, state: str = ""
+) -> DataFrame:
+    """Silver refresh then gold publish for one load instant. If the last refresh of the
+    same instant and bronze ``state`` stopped between the two, it resumes at gold; in all
+    other cases silver is built anew."""
+    label = _label(as_of) + state
+    current, published = warehouse.current_run("silver", label), warehouse.current_run("gold", label)
+    if current is None or (published is not None and published[0] >= current[0]):
         run, silver_counts = warehouse.write_layer("silver", label, build_silver(bronze, as_of))
     else:
         run, silver_counts = current
@@ -83,7 +85,8 @@ def load_gold_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver refresh then gold publish for one load instant."""
-    return warehouse_refresh(Warehouse(spark, fresh_folder(spark, "warehouse")), read_bronze(spark, folder))
+    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    return warehouse_refresh(warehouse, read_bronze(spark, folder), state=folder_state(spark, folder))
 
 
 def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:

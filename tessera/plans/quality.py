@@ -208,7 +208,7 @@ def sales_date_quality(bronze: DataFrame) -> DataFrame:
             (c, "zero", F.trim(text).try_cast("bigint") == F.lit(0)),
             (c, "length", F.length(text) != F.lit(8)),
         ]
-    parsed = {c: F.when(compact_date_is_valid(c), parse_compact_date(c)) for c in DATE_COLUMNS}
+    parsed = {c: F.when(compact_date_is_valid(c), parse_compact_date(c, lenient=True)) for c in DATE_COLUMNS}
     checks.append(("sls_ship_dt", "ship_before_order", parsed["sls_ship_dt"] < parsed["sls_order_dt"]))
     checks.append(("sls_due_dt", "due_before_ship", parsed["sls_due_dt"] < parsed["sls_ship_dt"]))
     counts = bronze.agg(

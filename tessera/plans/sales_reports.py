@@ -391,38 +391,27 @@ def product_pair_affinity(g: Gold, min_orders: int = 20) -> DataFrame:
     """Product pairs found together in at least ``min_orders`` baskets (an order's set of
     products), with support and lift.
 
-    Frequent pairs are mined with FP-growth, which grows itemsets from conditional
-    pattern trees partitioned by item instead of listing every pair of every basket."""
-    from pyspark.ml.fpm import FPGrowth
-
+    Products in fewer baskets than that drop out first; the distinct (order, product)
+    rows that are left meet by order number."""
     lines = g.fact_sales.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())
-    baskets = lines.groupBy("order_number").agg(F.collect_set("product_key").alias("items"))
-    baskets = baskets.persist()
-    total = baskets.count()
-    if total == 0:
-        baskets.unpersist()
-        return g.fact_sales.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, pair_orders bigint, orders_a bigint, orders_b bigint, "
-            "support double, lift double"
-        )
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("orders"))
-    pairs = sets.where((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("pair_orders")
-    )
-    a = singles.select(F.col("item").alias("_a"), F.col("orders").alias("orders_a"))
-    b = singles.select(F.col("item").alias("_b"), F.col("orders").alias("orders_b"))
-    out = pairs.join(a, F.col("product_a") == F.col("_a")).join(b, F.col("product_b") == F.col("_b"))
-    n = F.lit(float(total))
-    return out.select(
-        F.col("product_a").cast("bigint"),
-        F.col("product_b").cast("bigint"),
-        F.col("pair_orders").cast("bigint"),
-        F.col("orders_a").cast("bigint"),
-        F.col("orders_b").cast("bigint"),
-        (F.col("pair_orders") / n).alias("support"),
-        (F.col("pair_orders") * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+    items = lines.select("order_number", "product_key").distinct().checkpoint()
+    total = F.lit(float(items.select("order_number").distinct().count()))
+    orders = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    items = items.join(orders, "product_key", "left_semi")
+    a = items.withColumnRenamed("product_key", "product_a")
+    b = items.withColumnRenamed("product_key", "product_b")
+    pairs = a.join(b, "order_number").where("product_a < product_b").groupBy("product_a", "product_b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= min_orders)
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    return pairs.select(
+        "product_a",
+        "product_b",
+        "pair_orders",
+        "orders_a",
+        "orders_b",
+        (F.col("pair_orders") / total).alias("support"),
+        (F.col("pair_orders") * total / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Source feeds in load order: three CRM feeds, then three ERP feeds.
@@ -46,3 +48,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All six bronze tables of a folder, keyed by table name."""
     return {name: read_table(spark, folder, name) for name in BRONZE_TABLES}
+
+
+def folder_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the sizes, file counts and change times of the bronze tables in a
+    folder, which changes when one of them is written again."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for table in BRONZE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            held = files.getContentSummary(path)
+            changed = files.getFileStatus(path).getModificationTime()
+            found.append((table, held.getLength(), held.getFileCount(), changed))
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:12]

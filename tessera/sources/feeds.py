@@ -31,16 +31,13 @@ def latest_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def expected_fields(feed: Column) -> Column:
-    out = None
-    for name, n in FEED_FIELD_COUNTS.items():
-        out = (F.when if out is None else out.when)(feed == F.lit(name), F.lit(n))
-    return out
+def _fields_of(feed: Column, text: Column) -> Column:
+    """A line's fields by the layout of its feed; NULL if their number is wrong."""
+    return F.coalesce(*(F.when(feed == F.lit(name), parse_fields(text, n)) for name, n in FEED_FIELD_COUNTS.items()))
 
 
 def _bad_id(first_field: Column) -> Column:
-    text = F.trim(first_field)
-    return text.isNotNull() & (text != F.lit("")) & text.try_cast("bigint").isNull()
+    return first_field.isNotNull() & F.trim(first_field).try_cast("bigint").isNull()
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -48,12 +45,12 @@ def classify(lines: DataFrame) -> DataFrame:
     the header, is dropped)."""
     data = lines.where(F.col("line_no") > F.lit(1))
     text = strip_line_end(F.col("line"))
-    parsed = data.withColumn("fields", parse_fields(text))
+    parsed = data.withColumn("fields", _fields_of(F.col("feed"), text))
     fields = F.col("fields")
     reason = (
         F.when(is_blank(text), F.lit("blank"))
         .when(has_open_quote(text), F.lit("quote"))
-        .when(F.size(fields) != expected_fields(F.col("feed")), F.lit("field_count"))
+        .when(fields.isNull(), F.lit("field_count"))
         .when(any_longer_than(fields, MAX_TEXT_LENGTH), F.lit("too_long"))
         .when((F.col("feed") == F.lit("crm_cust_info")) & _bad_id(fields[0]), F.lit("bad_id"))
     )

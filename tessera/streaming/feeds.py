@@ -34,24 +34,29 @@ from tessera.storage.workspace import fresh_folder
 from tessera.streaming.state import flag_file_lines
 
 FEED_LINES_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, line STRING, arrived_at TIMESTAMP"
-# How long a delivered line is remembered to recognise a redelivery of it.
-REDELIVERY_HORIZON = "30 days"
 
 
 def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landing log as a stream of Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(FEED_LINES_SCHEMA).option("pathGlobFilter", file_glob)
+    """The landing log as a stream of Parquet files in ``folder`` matching ``file_glob``. If
+    that names a folder, as for a table of many part files, its files are streamed."""
+    reader = spark.readStream.schema(FEED_LINES_SCHEMA)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, file_glob)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in file_glob and files.exists(path) and files.getFileStatus(path).isDirectory():
+        folder = f"{folder}/{file_glob}"
+    else:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def unique_lines(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Each (file, line) once: a copy arriving within ``horizon`` of the first is dropped.
-    The watermark bounds the state to that horizon."""
-    return stream.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+def unique_lines(stream: DataFrame) -> DataFrame:
+    """Each (file, line) once, however late a copy of it arrives. The state holds one key
+    for each delivered line and is spread over all tasks by its hash."""
+    return stream.dropDuplicates(["file_name", "line_no"])
 
 
 def _per_batch(sinks: dict[str, Callable[[DataFrame], DataFrame]], root: str):
