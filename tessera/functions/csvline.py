@@ -37,7 +37,12 @@ def parse_fields(line: Column, count: int) -> Column:
     names = [f"c{i}" for i in range(count)]
     options = {"escape": '"', "nullValue": _MISSING, "emptyValue": "", "columnNameOfCorruptRecord": _BROKEN}
     parsed = F.from_csv(line, ", ".join(f"{name} STRING" for name in [*names, _BROKEN]), options)
-    return F.when(parsed[_BROKEN].isNull(), F.array(*(parsed[name] for name in names)))
+    # The lambda refers to the parsed line many times but parses it once.
+    whole = F.transform(
+        F.array(parsed),
+        lambda row: F.when(row[_BROKEN].isNull(), F.array(*(row[name] for name in names))),
+    )
+    return F.get(whole, 0)
 
 
 def any_longer_than(values: Column, limit: int) -> Column:
