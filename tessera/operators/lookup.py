@@ -3,25 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 5_000_000
 
-
-def left_lookup(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: str,
-    right_on: str,
-    right_rows: int | None = None,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def left_lookup(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left outer equi-join keeping every left row; repeated right keys multiply rows.
 
-    The right side is broadcast only when its counted size ``right_rows`` is within the
-    limit; otherwise Spark shuffles both sides and adaptive execution splits skewed
-    keys of the left side."""
-    small = right_rows is not None and right_rows <= broadcast_row_limit
-    r = F.broadcast(right) if small else right
-    return left.join(r, left[left_on] == r[right_on], "left")
+    Spark broadcasts the right side if its size in bytes is small enough; otherwise both
+    sides are shuffled and adaptive execution splits skewed keys of the left side."""
+    return left.join(right, left[left_on] == right[right_on], "left")

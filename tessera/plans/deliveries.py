@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions import codes
 from tessera.functions.dates import parse_iso_date
@@ -27,10 +28,11 @@ from tessera.plans.silver import (
     silver_customers,
 )
 from tessera.operators.conform import conform, stamp_load_time
-from tessera.schemas import schema
+from tessera.schemas import layer_schemas, schema
 from tessera.sources.bronze import BRONZE_TABLES, FEED_COLUMNS, bronze_ddl, read_table
 from tessera.sources.feeds import FEED_FIELD_COUNTS, FIELD_COLUMNS, as_feed_rows, classify, latest_copies
-from tessera.storage.workspace import fresh_folder
+from tessera.sources.csv import type_bronze
+from tessera.storage.layers import Warehouse, job_warehouse
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -91,8 +93,9 @@ def _append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> DataFr
 def ingest_delivery_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered data line once, with status 'loaded' or 'quarantined' and the first
     problem found (blank, quote, field_count, too_long, bad_id)."""
-    lines = read_table(spark, folder, "feed_lines")
-    return land_lines(spark, lines, fresh_folder(spark, "warehouse"))
+    warehouse, lines = job_warehouse(spark), read_table(spark, folder, "feed_lines")
+    append_lines_to_bronze(warehouse, lines)
+    return land_lines(spark, lines, warehouse.root)
 
 
 def file_verdicts(classified: DataFrame) -> DataFrame:
@@ -122,51 +125,57 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFr
     return landed
 
 
-def append_files_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
-    """Append every accepted delivered file (all its data lines well formed) to the
-    published bronze table of its feed, exactly once. Rows keep their file name and line
-    number, so each feed table records which lines it holds; lines already in it are
-    skipped, and a file's rows become visible in one commit. Returns (feed, file_name,
-    line_no) of the rows appended."""
-    from tessera.sources.csv import type_bronze
-
-    classified = classify(latest_copies(lines)).persist()
-    accepted = file_verdicts(classified).where("accepted").select("file_name")
+def _append_to_feeds(warehouse: Warehouse, label: str, classified: DataFrame) -> DataFrame:
+    """Append loaded lines to the published bronze table of their feed. Rows keep their
+    file name and line number, so each table records which lines it holds; those are
+    skipped, and a feed's new lines become visible in one commit."""
     appended = []
     for feed in FEED_FIELD_COUNTS:
         current = warehouse.read("bronze", feed, schema=f"{bronze_ddl(feed)}, file_name STRING, line_no BIGINT")
         done = current.where(F.col("file_name").isNotNull()).select("file_name", "line_no")
-        rows = as_feed_rows(classified.join(accepted, "file_name", "left_semi"), feed)
-        rows = rows.join(done, ["file_name", "line_no"], "left_anti")
-        typed = type_bronze(rows, feed, keep=("file_name", "line_no")).persist()
-        warehouse.append_to_table("bronze", "files", feed, typed)
-        appended.append(typed.select(F.lit(feed).alias("feed"), "file_name", "line_no"))
+        rows = as_feed_rows(classified, feed).join(done, ["file_name", "line_no"], "left_anti")
+        run, _ = warehouse.append_to_table("bronze", label, feed, type_bronze(rows, feed, keep=("file_name", "line_no")))
+        written = warehouse.read_written("bronze", run, feed)
+        appended.append(written.select(F.lit(feed).alias("feed"), "file_name", "line_no"))
     return reduce(lambda a, b: a.unionByName(b), appended)
 
 
-def append_lines_to_bronze(warehouse, lines: DataFrame) -> DataFrame:
-    """Append every loaded delivered line (quarantined ones are left out) to the
-    published bronze table of its feed, exactly once per (file, line): rows keep their
-    file name and line number, lines already in the table are skipped, and each feed's
-    new lines become visible in one commit. Returns (feed, file_name, line_no) appended."""
-    from tessera.sources.csv import type_bronze
+def append_files_to_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Append every accepted delivered file (all its data lines well formed) to the
+    published bronze table of its feed, exactly once per line. Returns (feed, file_name,
+    line_no) of the rows appended."""
+    classified = classify(latest_copies(lines)).persist()
+    accepted = file_verdicts(classified).where("accepted").select("file_name")
+    appended = _append_to_feeds(warehouse, "files", classified.join(accepted, "file_name", "left_semi"))
+    classified.unpersist()
+    return appended
+
 
+def append_lines_to_bronze(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Append every loaded delivered line (quarantined ones are left out) to the
+    published bronze table of its feed, exactly once. Returns (feed, file_name, line_no)
+    of the rows appended."""
     classified = classify(latest_copies(lines)).persist()
-    appended = []
-    for feed in FEED_FIELD_COUNTS:
-        current = warehouse.read("bronze", feed, schema=f"{bronze_ddl(feed)}, file_name STRING, line_no BIGINT")
-        done = current.where(F.col("file_name").isNotNull()).select("file_name", "line_no")
-        rows = as_feed_rows(classified, feed).join(done, ["file_name", "line_no"], "left_anti")
-        typed = type_bronze(rows, feed, keep=("file_name", "line_no")).persist()
-        warehouse.append_to_table("bronze", "lines", feed, typed)
-        appended.append(typed.select(F.lit(feed).alias("feed"), "file_name", "line_no"))
-    return reduce(lambda a, b: a.unionByName(b), appended)
+    appended = _append_to_feeds(warehouse, "lines", classified)
+    classified.unpersist()
+    return appended
+
+
+def create_layers(warehouse: Warehouse) -> None:
+    """Create the bronze, silver and gold layers with an empty table for each declared
+    one; tables that exist stay as they are."""
+    warehouse.create_tables("bronze", {name: StructType.fromDDL(bronze_ddl(name)) for name in BRONZE_TABLES})
+    for layer in ("silver", "gold"):
+        warehouse.create_tables(layer, layer_schemas(layer))
 
 
 def load_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land whole delivered files into bronze: a file with any malformed data line is rejected
     entirely and listed with its reason."""
-    return load_bronze(spark, read_table(spark, folder, "feed_lines"), fresh_folder(spark, "warehouse"))
+    warehouse, lines = job_warehouse(spark), read_table(spark, folder, "feed_lines")
+    create_layers(warehouse)
+    append_files_to_bronze(warehouse, lines)
+    return load_bronze(spark, lines, warehouse.root)
 
 
 def delivery_file_report(lines: DataFrame) -> DataFrame:
@@ -286,10 +295,7 @@ def customer_upsert(bronze: DataFrame, delivered: DataFrame, as_of: dt.datetime
     )
     winners = latest_per_key(old.unionByName(new), ["cst_id"], _upsert_order())
     cleaned = stamp_load_time(clean_customer_columns(winners), as_of)
-    silver_cols = [f.name for f in schema("silver.crm_cust_info").fields]
-    return conform(cleaned, schema("silver.crm_cust_info")).join(
-        cleaned.select(F.col("cst_id").alias("_id"), "source"), F.col("cst_id") == F.col("_id")
-    ).select(*silver_cols, "source")
+    return conform(cleaned, schema("silver.crm_cust_info").add("source", "string"))
 
 
 def merge_customers(warehouse, delivered: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
@@ -318,9 +324,10 @@ def customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customers after merging delivered records: per id the newest record wins
     (undated counts as newest); on equal dates a delivered record beats the bronze one, later
     arrivals beat earlier ones."""
-    return customer_upsert(
+    merged = customer_upsert(
         read_table(spark, folder, "crm_cust_info"), delivered_customers(read_table(spark, folder, "feed_lines"))
     )
+    return job_warehouse(spark).refresh_table("silver", "crm_cust_info", merged)
 
 
 CHANGE_COLUMNS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date")
@@ -398,12 +405,17 @@ def append_sales(spark: SparkSession, lines: DataFrame, warehouse: str, as_of: d
     appended = _append_new_lines(
         spark, sales_incremental_append(lines, as_of), f"{warehouse}/silver/crm_sales_details_appended"
     )
+    list_skipped_sales(lines, warehouse)
+    return appended
+
+
+def list_skipped_sales(lines: DataFrame, warehouse: str) -> None:
+    """Write the delivered order lines that cannot be typed to a table of their own."""
     _, skipped = delivered_sales(lines)
     skipped.write.parquet(f"{warehouse}/silver/crm_sales_details_skipped_lines/run={uuid.uuid4().hex}")
-    return appended
 
 
-def append_sales_to_silver(warehouse, lines: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
+def append_sales_to_silver(warehouse: Warehouse, lines: DataFrame, as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
     """Append delivered order lines to the published silver sales table, exactly once.
 
     The appended rows keep their file name and line number, so the table itself records
@@ -412,15 +424,17 @@ def append_sales_to_silver(warehouse, lines: DataFrame, as_of: dt.datetime = LOA
     silver_ddl = schema("silver.crm_sales_details").simpleString()[len("struct<"):-1].replace(":", " ")
     current = warehouse.read("silver", "crm_sales_details", schema=f"{silver_ddl}, file_name STRING, line_no BIGINT")
     done = current.where(F.col("file_name").isNotNull()).select("file_name", "line_no")
-    rows = sales_incremental_append(lines, as_of).join(done, ["file_name", "line_no"], "left_anti").persist()
-    warehouse.append_to_table("silver", "append", "crm_sales_details", rows)
-    return rows
+    rows = sales_incremental_append(lines, as_of).join(done, ["file_name", "line_no"], "left_anti")
+    run, _ = warehouse.append_to_table("silver", "append", "crm_sales_details", rows)
+    return warehouse.read_written("silver", run, "crm_sales_details")
 
 
 def sales_incremental_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered order lines cleaned by the sales rules, one row per delivered line, with the
     file name and line number they came from."""
-    return append_sales(spark, read_table(spark, folder, "feed_lines"), fresh_folder(spark, "warehouse"))
+    warehouse, lines = job_warehouse(spark), read_table(spark, folder, "feed_lines")
+    list_skipped_sales(lines, warehouse.root)
+    return append_sales_to_silver(warehouse, lines)
 
 
 
@@ -435,7 +449,8 @@ q AS (SELECT *, list_transform(regexp_extract_all(',' || t, ',((?:[^,"]|"(?:[^"]
       ELSE array_to_string(list_transform(regexp_extract_all(x, '"(?:[^"]|"")*(?:"|$)|[^"]+'),
         lambda s: CASE WHEN s[1] = '"' THEN replace(regexp_replace(s, '^"((?:[^"]|"")*)"?$', '\1'), '""', '"') ELSE s END), '')
       END) AS fields FROM p),
-r AS (SELECT *, CASE WHEN trim(t, ' ') = '' THEN 'blank'
+r AS (SELECT * REPLACE (list_transform(fields,
+    lambda v: CASE WHEN length(rtrim(v, ' ')) <= 50 THEN left(v, 50) ELSE v END) AS fields), CASE WHEN trim(t, ' ') = '' THEN 'blank'
     WHEN (length(t) - length(replace(t, '"', ''))) % 2 = 1 THEN 'quote'
     WHEN len(fields) <> CASE feed WHEN 'crm_cust_info' THEN 7 WHEN 'crm_sales_details' THEN 9 END THEN 'field_count'
     WHEN coalesce(list_bool_or(list_transform(fields, lambda v: length(rtrim(v, ' ')) > 50)), false) THEN 'too_long'

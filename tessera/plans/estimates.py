@@ -12,31 +12,17 @@ from tessera.plans.sales_reports import order_summary
 from tessera.plans.silver import silver_sales
 from tessera.sources.bronze import read_table
 
-# HyperLogLog++ relative standard deviation (about 16k registers per month).
-DISTINCT_RSD = 0.01
-# Below this estimate a month's buyers are counted exactly, so small counts are exact.
-EXACT_BELOW = 200
+# Base-2 logarithm of the registers per month; the standard error is about 0.8%.
+DISTINCT_SKETCH_SIZE = 14
 
 
 def approx_distinct_customers_by_month(sales: DataFrame) -> DataFrame:
-    """Per order month: estimated distinct buying customers (HyperLogLog++, about 1%
-    standard error; exact for small months) and the exact line count.
-
-    Months estimated below EXACT_BELOW are recounted exactly; only their rows are
-    shuffled, and the list of such months (one row per calendar month) is broadcast."""
-    lines = sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull()).select(
-        F.trunc("sls_order_dt", "month").alias("month"), "sls_cust_id"
-    )
-    per_month = lines.groupBy("month").agg(
-        F.approx_count_distinct("sls_cust_id", DISTINCT_RSD).alias("_approx"), F.count(F.lit(1)).alias("lines")
-    )
-    small = per_month.where(F.col("_approx") < F.lit(EXACT_BELOW)).select(F.col("month").alias("_m"))
-    exact = lines.join(F.broadcast(small), F.col("month") == F.col("_m")).groupBy(F.col("month").alias("_em")).agg(
-        F.countDistinct("sls_cust_id").alias("_exact")
-    )
-    out = per_month.join(exact, F.col("month") == F.col("_em"), "left")
-    return out.select(
-        "month", F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_customers"), "lines"
+    """Per order month: estimated distinct buying customers (a HyperLogLog sketch, which
+    holds small sets exactly) and the exact line count, in one pass."""
+    lines = sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    sketch = F.hll_sketch_agg("sls_cust_id", DISTINCT_SKETCH_SIZE)
+    return lines.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
+        F.hll_sketch_estimate(sketch).alias("approx_customers"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -82,8 +68,8 @@ WHERE order_date IS NOT NULL""")
 
 
 def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per order month: estimated distinct buying customers (HyperLogLog++, about 1% standard
-    error; exact for small months) and the exact line count."""
+    """Per order month: estimated distinct buying customers (HyperLogLog) and the exact
+    line count."""
     return approx_distinct_customers_by_month(silver_sales(read_table(spark, folder, "crm_sales_details")))
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from tessera.operators.lookup import left_lookup
 from tessera.plans.silver import LOAD_INSTANT, SILVER_SQL, read_silver
 from tessera.schemas import schema
 from tessera.sources.bronze import folder_state
+from tessera.storage.layers import Warehouse, job_warehouse
 
 CUSTOMER_KEY_ORDER = (
     "customer_id", "customer_number", "first_name", "last_name", "gender", "birth_date", "country",
@@ -42,6 +42,7 @@ class Gold:
     fact_sales: DataFrame
     customer_rows: int
     product_rows: int
+    fact_rows: int | None = None
 
 
 def customer_rows(silver: dict[str, DataFrame]) -> DataFrame:
@@ -117,8 +118,8 @@ def fact_sales(
     named in ``carry`` are passed through in front."""
     p = products.frame.select(F.col("product_number").alias("_pn"), "product_key")
     c = customers.frame.select(F.col("customer_id").alias("_cid"), "customer_key")
-    with_product = left_lookup(sales, p, "sls_prd_key", "_pn", products.rows)
-    with_both = left_lookup(with_product, c, "sls_cust_id", "_cid", customers.rows)
+    with_product = left_lookup(sales, p, "sls_prd_key", "_pn")
+    with_both = left_lookup(with_product, c, "sls_cust_id", "_cid")
     return with_both.select(
         *carry,
         F.col("sls_order_nm").alias("order_number"),
@@ -142,43 +143,55 @@ def build_gold(silver: dict[str, DataFrame]) -> Gold:
     return Gold(customers.frame, products.frame, fact, customers.rows, products.rows)
 
 
+def publish_gold(warehouse: Warehouse, silver: dict[str, DataFrame], label: str) -> Gold:
+    """Key and store both dimensions, then build the fact from the stored dimensions so
+    it carries exactly their keys; publish the three relations together."""
+    run = warehouse.new_run(label)
+
+    def stored(name: str, frame: DataFrame) -> KeyedFrame:
+        rows = warehouse.write_table("gold", run, name, frame)
+        return KeyedFrame(warehouse.read_written("gold", run, name), rows)
+
+    customers = stored("dim_customers", dim_customers(silver).frame)
+    products = stored("dim_products", dim_products(silver).frame)
+    fact = stored("fact_sales", fact_sales(silver["crm_sales_details"], customers, products))
+    counts = {"dim_customers": customers.rows, "dim_products": products.rows, "fact_sales": fact.rows}
+    warehouse.commit("gold", run, label, counts)
+    warehouse.publish_views("gold", run, list(counts))
+    return Gold(customers.frame, products.frame, fact.frame, customers.rows, products.rows, fact.rows)
+
+
 _BUILDS: dict[tuple[str, str, dt.datetime], tuple[str, Gold]] = {}
 
 
 def gold_from_bronze(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_INSTANT) -> Gold:
     """Gold relations built from the bronze tables of ``folder`` through silver.
 
-    The keyed dimensions of a (folder, load instant) are built once per Spark
-    application and the fact is persisted (memory and disk; lost blocks are recomputed
-    from lineage), so every report of the session reads one build, as it would read a
-    published gold layer. A build is replaced when the bronze tables have changed."""
+    They are published once per Spark application, folder and load instant, and every
+    report of the session reads the columns it needs from them. They are built again
+    when the bronze tables have changed."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), as_of)
     state = folder_state(spark, folder)
     if key not in _BUILDS or _BUILDS[key][0] != state:
-        if key in _BUILDS:
-            _BUILDS[key][1].fact_sales.unpersist()
-        built = build_gold(read_silver(spark, folder, as_of))
-        fact = built.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
-        gold = Gold(built.dim_customers, built.dim_products, fact, built.customer_rows, built.product_rows)
-        _BUILDS[key] = state, gold
+        _BUILDS[key] = state, publish_gold(job_warehouse(spark), read_silver(spark, folder, as_of), "reports")
     return _BUILDS[key][1]
 
 
 def forget_gold_builds() -> None:
     """Drop remembered gold builds so the next report rebuilds from bronze."""
-    for _, g in _BUILDS.values():
-        g.fact_sales.unpersist()
     _BUILDS.clear()
 
 
 def dim_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension keyed 1..N by customer id, ties by the other columns."""
-    return dim_customers(read_silver(spark, folder)).frame
+    built = dim_customers(read_silver(spark, folder)).frame
+    return job_warehouse(spark).refresh_table("gold", "dim_customers", built)
 
 
 def dim_products_job(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension keyed 1..N by start date (undated last), product number, id."""
-    return dim_products(read_silver(spark, folder)).frame
+    built = dim_products(read_silver(spark, folder)).frame
+    return job_warehouse(spark).refresh_table("gold", "dim_products", built)
 
 
 def fact_sales_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,15 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import KeyedFrame
-from tessera.plans.gold import dim_customers, dim_products, fact_sales, gold_from_bronze, warehouse_sql
+from tessera.plans.gold import gold_from_bronze, publish_gold, warehouse_sql
 from tessera.plans.silver import LOAD_INSTANT, SILVER_BUILDERS, build_silver
 from tessera.sources.bronze import folder_state, read_bronze
-from tessera.storage.layers import Warehouse, report
+from tessera.storage.layers import Warehouse, job_warehouse, report
 from tessera.storage.workspace import fresh_folder
 
-GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-
 
 def _label(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
@@ -36,20 +33,10 @@ def load_silver(warehouse: Warehouse, bronze: dict[str, DataFrame], as_of: dt.da
 
 
 def load_gold(warehouse: Warehouse, silver: dict[str, DataFrame], label: str) -> DataFrame:
-    """Key and store both dimensions, then build the fact from the stored dimensions so
-    it carries exactly their keys; publish the three relations together."""
-    run = warehouse.new_run(label)
-    counts = {}
-    for name, build in (("dim_customers", dim_customers), ("dim_products", dim_products)):
-        counts[name] = warehouse.write_table("gold", run, name, build(silver).frame)
-    stored_c = KeyedFrame(warehouse.read_written("gold", run, "dim_customers"), counts["dim_customers"])
-    stored_p = KeyedFrame(warehouse.read_written("gold", run, "dim_products"), counts["dim_products"])
-    counts["fact_sales"] = warehouse.write_table(
-        "gold", run, "fact_sales", fact_sales(silver["crm_sales_details"], stored_c, stored_p)
-    )
-    warehouse.commit("gold", run, label, counts)
-    warehouse.publish_views("gold", run, list(GOLD_TABLES))
-    return report(warehouse.spark, "gold", counts)
+    """Publish the two dimensions and the fact together and report the rows written."""
+    gold = publish_gold(warehouse, silver, label)
+    counts = (gold.customer_rows, gold.product_rows, gold.fact_rows)
+    return report(warehouse.spark, "gold", dict(zip(("dim_customers", "dim_products", "fact_sales"), counts)))
 
 
 def warehouse_refresh(
@@ -73,19 +60,19 @@ def warehouse_refresh(
 def load_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all six silver tables from bronze with one load instant; publish all six or
     none."""
-    return load_silver(Warehouse(spark, fresh_folder(spark, "warehouse")), read_bronze(spark, folder))
+    return load_silver(job_warehouse(spark), read_bronze(spark, folder))
 
 
 def load_gold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Key and store both dimensions, then build the fact from the stored dimensions so it
     carries exactly their keys; publish the three relations together."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse = job_warehouse(spark)
     return load_gold(warehouse, build_silver(read_bronze(spark, folder)), _label(LOAD_INSTANT))
 
 
 def warehouse_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver refresh then gold publish for one load instant."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    warehouse = job_warehouse(spark)
     return warehouse_refresh(warehouse, read_bronze(spark, folder), state=folder_state(spark, folder))
 
 

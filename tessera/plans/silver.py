@@ -30,6 +30,7 @@ from tessera.operators.conform import conform, stamp_load_time
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.intervals import close_intervals, number_versions
 from tessera.schemas import schema
+from tessera.storage.layers import job_warehouse
 from tessera.sources.bronze import read_table
 
 # Load instant of the bundled warehouse jobs.
@@ -175,38 +176,44 @@ def read_silver(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_INST
     return {name: build(read_table(spark, folder, name), as_of) for name, build in SILVER_BUILDERS.items()}
 
 
+def _refreshed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Build one silver table, replace the published one by it and return it."""
+    built = SILVER_BUILDERS[table](read_table(spark, folder, table), LOAD_INSTANT)
+    return job_warehouse(spark).refresh_table("silver", table, built)
+
+
 def silver_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per customer id: records without an id are dropped, the newest record
     per id wins (an undated record counts as newest), names are trimmed with blanks as 'n/a',
     and marital status and gender codes are decoded."""
-    return silver_customers(read_table(spark, folder, "crm_cust_info"))
+    return _refreshed(spark, folder, "crm_cust_info")
 
 
 def silver_products_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every product version with its key split into category id and product number, cost
     defaulted to 0, line decoded and an end date derived from the next version of the same raw
     key (the source's own end date is unreliable and ignored)."""
-    return silver_products(read_table(spark, folder, "crm_prd_info"))
+    return _refreshed(spark, folder, "crm_prd_info")
 
 
 def silver_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line typed: compact dates checked, amount and price repaired."""
-    return silver_sales(read_table(spark, folder, "crm_sales_details"))
+    return _refreshed(spark, folder, "crm_sales_details")
 
 
 def silver_demographics_job(spark: SparkSession, folder: str) -> DataFrame:
     """ERP demographics: id prefix stripped, implausible birth dates nulled, gender decoded."""
-    return silver_demographics(read_table(spark, folder, "erp_cust_az12"))
+    return _refreshed(spark, folder, "erp_cust_az12")
 
 
 def silver_locations_job(spark: SparkSession, folder: str) -> DataFrame:
     """ERP locations: dashes removed from the id, country codes normalised."""
-    return silver_locations(read_table(spark, folder, "erp_loc_a101"))
+    return _refreshed(spark, folder, "erp_loc_a101")
 
 
 def silver_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     """ERP category lookup with names trimmed; the id is kept as delivered."""
-    return silver_categories(read_table(spark, folder, "erp_px_cat_g1v2"))
+    return _refreshed(spark, folder, "erp_px_cat_g1v2")
 
 
 # Reference SQL (DuckDB dialect) for each silver table over the bronze tables, used by

@@ -26,3 +26,8 @@ _DDL = {
 def schema(name: str) -> StructType:
     """The StructType of ``layer.table``."""
     return StructType.fromDDL(_DDL[name])
+
+
+def layer_schemas(layer: str) -> dict[str, StructType]:
+    """The StructType of every table of a layer, by table name."""
+    return {name.split(".")[1]: schema(name) for name in _DDL if name.startswith(f"{layer}.")}

@@ -39,7 +39,7 @@ def read_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def type_bronze(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast the integer columns strictly and reject text over the column limit
-    (trailing spaces beyond it are tolerated); columns named in ``keep`` pass through."""
+    (trailing spaces beyond it are cut off); columns named in ``keep`` pass through."""
     cols = []
     for c in FEED_COLUMNS[table]:
         if c in BRONZE_TYPES:
@@ -48,6 +48,7 @@ def type_bronze(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFr
             v = F.col(c)
             too_long = F.length(F.rtrim(v)) > F.lit(MAX_TEXT_LENGTH)
             cols.append(
-                F.when(too_long, F.raise_error(F.concat(F.lit(f"value too long for {c}: "), v))).otherwise(v).alias(c)
+                F.when(too_long, F.raise_error(F.concat(F.lit(f"value too long for {c}: "), v)))
+                .otherwise(F.substring(v, 1, MAX_TEXT_LENGTH)).alias(c)
             )
     return df.select(*cols, *keep)

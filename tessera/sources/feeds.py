@@ -40,6 +40,12 @@ def _bad_id(first_field: Column) -> Column:
     return first_field.isNotNull() & F.trim(first_field).try_cast("bigint").isNull()
 
 
+def _cut_spaces(value: Column) -> Column:
+    """A value without the trailing spaces that reach beyond the column limit."""
+    fits = F.length(F.rtrim(value)) <= F.lit(MAX_TEXT_LENGTH)
+    return F.when(fits, F.substring(value, 1, MAX_TEXT_LENGTH)).otherwise(value)
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (parsed values), ``status`` and ``reason`` to data lines (line 1,
     the header, is dropped)."""
@@ -54,7 +60,8 @@ def classify(lines: DataFrame) -> DataFrame:
         .when(any_longer_than(fields, MAX_TEXT_LENGTH), F.lit("too_long"))
         .when((F.col("feed") == F.lit("crm_cust_info")) & _bad_id(fields[0]), F.lit("bad_id"))
     )
-    return parsed.withColumn("reason", reason).withColumn(
+    fitting = F.transform(fields, _cut_spaces)
+    return parsed.withColumn("reason", reason).withColumn("fields", fitting).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
     )
 

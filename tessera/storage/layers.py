@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tessera.storage.workspace import job_folder
 
 COMMIT_SCHEMA = "run STRING, label STRING, table_name STRING, rows BIGINT, path STRING, committed_at TIMESTAMP"
 
@@ -78,16 +82,37 @@ class Warehouse:
         return latest, {r["table_name"]: int(r["rows"]) for r in rows}
 
     def write_layer(self, layer: str, label: str, frames: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
-        """Write every table of a layer under a new run and commit it last."""
+        """Write every table of a layer under a new run, side by side, and commit it last."""
         run = self.new_run(label)
-        counts = {name: self.write_table(layer, run, name, df) for name, df in frames.items()}
+        counts = self._write_tables(layer, run, frames)
         self.commit(layer, run, label, counts)
         return run, counts
 
+    def _write_tables(self, layer: str, run: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+        with ThreadPoolExecutor(max(1, len(frames))) as pool:
+            rows = pool.map(lambda name: self.write_table(layer, run, name, frames[name]), frames)
+            return dict(zip(frames, rows))
+
+    def create_tables(self, layer: str, schemas: dict[str, StructType]) -> None:
+        """Publish an empty table for each of ``schemas`` that the layer does not hold."""
+        held = self.tables(layer)
+        absent = {n: self.spark.createDataFrame([], s) for n, s in schemas.items() if n not in held}
+        if absent:
+            self.replace_tables(layer, "create", absent)
+
+    def refresh_table(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Replace one table of a layer by ``df`` and return it as published."""
+        run, _ = self.replace_tables(layer, "refresh", {table: df})
+        self.publish_views(layer, run, [table])
+        return self.read_written(layer, run, table)
+
     def tables(self, layer: str, run: str | None = None) -> dict[str, tuple[list[str], int]]:
         """(folders, rows) of every table of the layer's latest (or a given) committed
-        run. A table is the union of its folders; appends add folders."""
+        run. A table is the union of its folders; appends add folders. A layer without a
+        committed run has no tables."""
         commits = self.commits(layer)
+        if commits is None and run is None:
+            return {}
         if commits is None:
             raise ValueError(f"layer {layer} has no committed run")
         if run is None:
@@ -103,9 +128,14 @@ class Warehouse:
 
     def read(self, layer: str, table: str, run: str | None = None, schema: str | None = None) -> DataFrame:
         """A table of the layer's current (or a given) committed run, optionally read
-        with an explicit schema (columns missing from some folders read as NULL)."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self.tables(layer, run)[table][0])
+        with an explicit schema (columns missing from some folders read as NULL, and a
+        missing table as an empty one)."""
+        held = self.tables(layer, run)
+        if schema is None:
+            return self.spark.read.parquet(*held[table][0])
+        if table not in held:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*held[table][0])
 
     def read_written(self, layer: str, run: str, table: str) -> DataFrame:
         """A table this run has written, before the run is committed."""
@@ -116,7 +146,7 @@ class Warehouse:
         carried over by reference, not copied."""
         current = self.tables(layer)
         run = self.new_run(label)
-        counts = {name: self.write_table(layer, run, name, df) for name, df in frames.items()}
+        counts = self._write_tables(layer, run, frames)
         self.commit(layer, run, label, counts, carried=current)
         return run, {**{n: c for n, (_, c) in current.items()}, **counts}
 
@@ -138,6 +168,11 @@ class Warehouse:
             self.spark.read.parquet(*paths[table][0]).createOrReplaceTempView(f"{layer}_{table}")
 
 
+def job_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse that registered jobs write to (see ``job_folder``)."""
+    return Warehouse(spark, job_folder(spark, "warehouse"))
+
+
 def report(spark: SparkSession, layer: str, counts: dict[str, int]) -> DataFrame:
     """A (layer, table_name, rows) report of one load."""
     return spark.createDataFrame(

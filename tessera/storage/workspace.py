@@ -43,3 +43,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps its tables between runs: ``purpose`` in the folder that
+    ``tessera.warehouse.dir`` names, or a new folder for this run if it is not set."""
+    configured = spark.conf.get(WAREHOUSE_CONF, None)
+    return f"{configured.rstrip('/')}/{purpose}" if configured else fresh_folder(spark, purpose)

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.operators.keys import KeyedFrame
 from tessera.plans.deliveries import (
@@ -30,8 +29,7 @@ from tessera.plans.silver import LOAD_INSTANT, clean_customer_columns, read_silv
 from tessera.operators.conform import conform, stamp_load_time
 from tessera.schemas import schema
 from tessera.sources.feeds import classify
-from tessera.storage.workspace import fresh_folder
-from tessera.streaming.state import flag_file_lines
+from tessera.storage.workspace import job_folder
 
 FEED_LINES_SCHEMA = "feed STRING, file_name STRING, line_no BIGINT, line STRING, arrived_at TIMESTAMP"
 
@@ -202,29 +200,35 @@ def customer_latest_result(spark: SparkSession, root: str, as_of: dt.datetime =
 
 # --- arrival monitor -----------------------------------------------------------------
 
-MONITOR_DDL = "feed STRING, hour TIMESTAMP, lines BIGINT, repeated_lines BIGINT, late_lines BIGINT"
-FILE_STATE = "header_first TIMESTAMP, line_nos ARRAY<LONG>, firsts ARRAY<TIMESTAMP>"
+ARRIVALS_DDL = "feed STRING, file_name STRING, line_no BIGINT, arrived_at TIMESTAMP"
 
-def start_arrival_monitor(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
-    """Count arrivals per feed and hour, flagging repeated and late lines. State per
-    delivered file remembers its header's first arrival and each line's first arrival."""
-    flagged = stream.groupBy("file_name").applyInPandasWithState(
-        flag_file_lines, MONITOR_DDL, FILE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def per_hour(b):
-        return b.groupBy("feed", "hour").agg(
-            F.sum("lines").alias("lines"), F.sum("repeated_lines").alias("repeated_lines"),
-            F.sum("late_lines").alias("late_lines"),
-        )
 
-    return _run(flagged, _per_batch({"hours": per_hour}, root), f"{root}/_checkpoint", "append", once)
+def start_arrival_monitor(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
+    """Store when each delivered line arrived; ``arrival_monitor_result`` counts them."""
+    arrivals = stream.select("feed", "file_name", "line_no", "arrived_at")
+    return _run(arrivals, _per_batch({"arrivals": lambda b: b}, root), f"{root}/_checkpoint", once=once)
 
 
 def arrival_monitor_result(spark: SparkSession, root: str) -> DataFrame:
-    b = _batches(spark, f"{root}/hours", MONITOR_DDL)
-    return b.groupBy("feed", "hour").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "repeated_lines", "late_lines")]
+    """Arrivals per feed and hour. One is repeated if its line had arrived before, and
+    late if it comes over a day after the first arrival of its file's header. Equal
+    arrivals are counted first, so a line delivered very often is a few rows."""
+    arrivals = _batches(spark, f"{root}/arrivals", ARRIVALS_DDL).groupBy(
+        "feed", "file_name", "line_no", "arrived_at"
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    first = arrivals.groupBy(F.col("file_name").alias("_file"), F.col("line_no").alias("_line")).agg(
+        F.min("arrived_at").alias("_first")
+    )
+    header = first.where(F.col("_line") == F.lit(1)).select(F.col("_file").alias("_of"), F.col("_first").alias("_header"))
+    timed = arrivals.join(
+        first, F.col("file_name").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line")), "left"
+    ).join(header, F.col("file_name").eqNullSafe(F.col("_of")), "left")
+    repeated = F.col("arrived_at") > F.col("_first")
+    late = (F.col("line_no") > F.lit(1)) & (F.col("arrived_at") > F.col("_header") + F.expr("INTERVAL 24 HOURS"))
+    return timed.groupBy("feed", F.date_trunc("hour", "arrived_at").alias("hour")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(repeated, F.col("lines")).otherwise(0)).alias("repeated_lines"),
+        F.sum(F.when(late, F.col("lines")).otherwise(0)).alias("late_lines"),
     )
 
 
@@ -238,7 +242,7 @@ def _finish(query: StreamingQuery) -> None:
 
 def stream_delivery_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing log in the folder once through the line ingest and return every classified line."""
-    root = fresh_folder(spark, "streams")
+    root = job_folder(spark, "streams/delivery_ingest")
     _finish(start_delivery_ingest(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return delivery_ingest_result(spark, root)
 
@@ -247,28 +251,28 @@ def stream_sales_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream delivered order lines once through enrichment against dimensions built from the folder's bronze tables."""
     silver = read_silver(spark, folder)
     customers, products = dim_customers(silver), dim_products(silver)
-    root = fresh_folder(spark, "streams")
+    root = job_folder(spark, "streams/sales_enrichment")
     _finish(start_sales_enrichment(read_feed_stream(spark, folder, "feed_lines.parquet"), customers, products, root))
     return sales_enrichment_result(spark, root)
 
 
 def stream_daily_order_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream delivered order lines once and return lines, orders and revenue per order date."""
-    root = fresh_folder(spark, "streams")
+    root = job_folder(spark, "streams/daily_order_revenue")
     _finish(start_daily_order_revenue(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return daily_order_revenue_result(spark, root)
 
 
 def stream_customer_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream delivered customer records once and return the newest record per customer id."""
-    root = fresh_folder(spark, "streams")
+    root = job_folder(spark, "streams/customer_latest")
     _finish(start_customer_latest(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return customer_latest_result(spark, root)
 
 
 def stream_arrival_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing log once and return arrivals, repeats and late lines per feed and hour."""
-    root = fresh_folder(spark, "streams")
+    root = job_folder(spark, "streams/arrival_monitor")
     _finish(start_arrival_monitor(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
     return arrival_monitor_result(spark, root)
 

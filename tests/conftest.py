@@ -18,8 +18,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
-    if not session.conf.get("tessera.warehouse.dir", None):
-        session.conf.set("tessera.warehouse.dir", tempfile.mkdtemp(prefix="tessera-test-wh-"))
     yield session
     session.stop()
 
