@@ -1,5 +1,6 @@
 """Physical plans stay on the JVM, push work to the scan and avoid single-task windows."""
 
+from tessera.operators.keys import KeyedFrame
 from tessera.plans import gold, silver
 from tessera.sources.bronze import read_table
 
@@ -50,6 +51,10 @@ def test_top_k_and_dedup_windows_limit_groups_before_the_shuffle(spark, sf_tiny)
         assert plan_text(df).count("WindowGroupLimit") == 2
 
 
-def test_fact_lookups_broadcast_counted_dimensions(spark, sf_tiny):
-    text = plan_text(gold.gold_from_bronze(spark, sf_tiny).fact_sales)
+def test_fact_lookups_broadcast_small_stored_dimensions(spark, sf_tiny):
+    built = gold.gold_from_bronze(spark, sf_tiny)
+    customers = KeyedFrame(built.dim_customers, built.customer_rows)
+    products = KeyedFrame(built.dim_products, built.product_rows)
+    sales = silver.silver_sales(read_table(spark, sf_tiny, "crm_sales_details"))
+    text = plan_text(gold.fact_sales(sales, customers, products))
     assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
