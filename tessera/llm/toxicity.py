@@ -1,9 +1,9 @@
 """Toxicity scores from a learned lexicon, misspellings included, in context.
 
 The lexicon holds words that stand in many different contexts of texts labelled toxic
-and next to never in other texts, and stems with the same property over all words they
-begin. Counting contexts rather than texts keeps words out that only recur because a
-text was copied. A Levenshtein automaton over the lexicon's trie also finds terms with
+and, for the size of both classes, next to never in other texts, and stems with the same
+property over all words they begin. A context is the word before. Counting contexts
+rather than texts gives copies of a text no weight, and other texts may quote a term. A Levenshtein automaton over the lexicon's trie also finds terms with
 one typo, except words that the other texts use; terms with several such neighbours, as
 in languages with many endings, must match exactly.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.lexicon import EXACT, FUZZY, Automaton, within_one_edit
 from tessera.llm.tables import held_out, read, written
-from tessera.llm.words import ALPHANUMERIC, chunks, find_words, text_bytes
+from tessera.llm.words import ALPHANUMERIC, Words, chunks, find_words, mix, text_bytes
 
 #: Words on either side that tell a quotation from abuse.
 CONTEXT = 6
@@ -35,7 +35,7 @@ STEM_LENGTHS = range(4, 9)
 CHANCES = {EXACT: 0.9, FUZZY: 0.45}
 #: What remains of the chance between quotation marks.
 QUOTED = 0.2
-_QUOTES = [mark.encode() for mark in ('"', "“", "”", "„", "«", "»")]
+_QUOTES = "“”„«»"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -50,44 +50,106 @@ class ToxicLexicon:
     harmless: set[str]
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"))
+def _plain(text: str) -> Column:
+    """A text in lower case with only its words, spaces and straight quotation marks."""
+    marked = F.translate(F.lower(text), _QUOTES, '"' * len(_QUOTES))
+    return F.regexp_replace(marked, r'[^\p{L}\p{M}\p{N}"]+', " ")
 
 
-def word_evidence(labelled: DataFrame) -> DataFrame:
-    """For each word of toxic texts: contexts there, and other texts that have it."""
-    words = labelled.select("label", _words("text").alias("words"))
-    pairs = F.transform("words", lambda word, i: F.struct(word.alias("word"), F.get("words", i - 1).alias("before")))
-    toxic = words.where("label = 1").select(F.explode(pairs).alias("pair")).select("pair.*")
-    toxic = toxic.distinct().groupBy("word").agg(F.count("*").alias("contexts"))
-    other = words.where("label = 0").select(F.explode(F.array_distinct("words")).alias("word"))
-    other = other.groupBy("word").agg(F.count("*").alias("others"))
-    both = toxic.join(other, "word", "full")
-    return both.na.fill(0, ["contexts", "others"])
+def _quoted(part: pa.Array, words: Words) -> np.ndarray:
+    """Whether each word has a quotation mark on both sides, ``CONTEXT`` words away at most."""
+    data, offsets = text_bytes(part)
+    marks = np.concatenate([[0], np.cumsum(data == ord('"'))])
+    text = np.repeat(np.arange(len(part)), np.diff(words.first))
+    low, high = offsets[text], offsets[text + 1]
+    low[CONTEXT + 1 :] = np.maximum(low[CONTEXT + 1 :], words.ends[: -CONTEXT - 1])
+    high[: -CONTEXT - 1] = np.minimum(high[: -CONTEXT - 1], words.starts[CONTEXT + 1 :])
+    return (marks[words.starts] > marks[low]) & (marks[high] > marks[words.ends])
 
 
-def fit_lexicon(labelled: DataFrame, tolerance: float = 0.02) -> ToxicLexicon:
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places]))
+
+
+def word_uses(labelled: DataFrame, contexts_of: tuple[int, ...]) -> DataFrame:
+    """(label, word, before) of all words, except for quoted ones where the label is 0.
+
+    ``before`` is a hash of the word before, or 0 for labels not in ``contexts_of``. Most
+    repeated rows are left out.
+    """
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = 0
+            for part in chunks(batch.column("text")):
+                words = find_words(part, ALPHANUMERIC)
+                own = batch.column("label").slice(low, len(part)).to_numpy()
+                low += len(part)
+                labels = np.repeat(own, np.diff(words.first))
+                before = np.concatenate([np.zeros(1, np.uint64), words.hashes])[:-1]
+                before[words.first[:-1][np.diff(words.first) > 0]] = 0
+                before[~np.isin(labels, contexts_of)] = 0
+                kept = np.flatnonzero((labels == 1) | ~_quoted(part, words))
+                keys = np.stack([labels.astype(np.uint64), words.hashes, before])[:, kept]
+                kept = kept[np.unique(mix(mix(keys[1] + keys[0]) + keys[2]), return_index=True)[1]]
+                found = _strings(text_bytes(part)[0], words.starts[kept], words.ends[kept])
+                columns = [pa.array(labels[kept]), found, pa.array(before[kept].view(np.int64))]
+                yield pa.record_batch(columns, names=["label", "word", "before"])
+
+    plain = labelled.select(F.col("label").cast("int").alias("label"), _plain("text").alias("text"))
+    return plain.mapInArrow(uses, "label int, word string, before long")
+
+
+def _begun(evidence: DataFrame) -> DataFrame:
+    """The rows of words once for each stem that begins them."""
+    stems = F.transform(F.array(*map(F.lit, STEM_LENGTHS)), lambda n: F.when(F.length("word") > n, F.left("word", n)))
+    return evidence.withColumn("stem", F.explode(stems)).where("stem is not null")
+
+
+def _stems(evidence: DataFrame) -> DataFrame:
+    sums = [F.sum(x).alias(x) for x in ("contexts", "others")]
+    return _begun(evidence).groupBy("stem").agg(*sums, F.count("*").alias("words")).where("words >= 4")
+
+
+def fit_lexicon(labelled: DataFrame, tolerance: float = 0.01, stem_tolerance: float = 0.005) -> ToxicLexicon:
     """Learn from rows of text and label (1 toxic, 0 not); all rows count.
 
     A word or stem is taken if it has too many toxic contexts to be there by chance, given
-    how many words there are, and occurs elsewhere at most ``tolerance`` times as often.
+    how many words there are, and its contexts in other texts, quotations aside, are at most
+    ``tolerance`` times as frequent there. Frequencies are per letter of distinct texts.
+    Stems also find words that no labelled text has, so ``stem_tolerance`` is lower.
+
+    Most words are ruled out by counting one context for each word that other texts have;
+    only for those left are all contexts there compared.
     """
     labelled = labelled.where("text is not null and label in (0, 1)").select("text", "label")
-    sizes = {row["label"]: row["n"] for row in labelled.groupBy("label").agg(F.sum(F.length("text")).alias("n")).collect()}
+    texts = labelled.select("label", F.xxhash64("text").alias("text"), F.length("text").alias("n")).distinct()
+    sizes = {row["label"]: row["n"] for row in texts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if not sizes.get(1):
         return ToxicLexicon(set(), set(), set(), set())
-    evidence = written(word_evidence(labelled), "word-evidence")
+    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in ((1, "contexts"), (0, "others"))]
+    evidence = written(word_uses(labelled, (1,)).distinct().groupBy("word").agg(*counts), "word-evidence")
     surprise = np.log((sizes[1] + sizes.get(0, 0) + 1) / sizes[1])
     enough = max(4.0, float((np.log(evidence.count() + 1) + 3) / max(surprise, 0.1)))
 
-    def telling(table: DataFrame) -> DataFrame:
-        return table.where((F.col("contexts") >= enough) & (F.col("others") <= tolerance * F.col("contexts")))
+    def telling(table: DataFrame, tolerance: float) -> DataFrame:
+        most = tolerance * sizes.get(0, 0) / sizes[1]
+        return table.where((F.col("contexts") >= enough) & (F.col("others") <= most * F.col("contexts")))
+
+    shared = evidence.where("others > 0")
+    left = _begun(shared).join(telling(_stems(evidence), stem_tolerance), "stem", "left_semi").select("word")
+    left = written(left.union(telling(shared, tolerance).select("word")).distinct(), "words-left")
+    others = word_uses(labelled.where("label = 0"), (0,)).join(left, "word", "left_semi").distinct()
+    others = others.groupBy("word").agg(F.count("*").alias("uses"))
+    evidence = written(
+        evidence.join(others, "word", "left").select("word", "contexts", F.coalesce("uses", "others").alias("others")),
+        "word-evidence",
+    )
 
-    terms = {row["word"] for row in telling(evidence).select("word").collect()}
-    stems = F.explode(F.transform(F.array(*map(F.lit, STEM_LENGTHS)), lambda n: F.when(F.length("word") > n, F.left("word", n))))
-    begun = evidence.select(stems.alias("stem"), "contexts", "others").where("stem is not null").groupBy("stem")
-    begun = begun.agg(F.sum("contexts").alias("contexts"), F.sum("others").alias("others"), F.count("*").alias("words"))
-    found = sorted(row["stem"] for row in telling(begun).where("words >= 4").select("stem").collect())
+    terms = {row["word"] for row in telling(evidence, tolerance).select("word").collect()}
+    found = sorted(row["stem"] for row in telling(_stems(evidence), stem_tolerance).select("stem").collect())
     shortest: set[str] = set()
     for stem in found:
         if not any(stem[:n] in shortest for n in STEM_LENGTHS if n < len(stem)):
@@ -133,7 +195,8 @@ def score_toxicity(documents: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
                 continue
             before = data[words.starts[max(words.first[text], hit - CONTEXT)] : start].tobytes()
             after = data[end : words.ends[min(words.first[text + 1] - 1, hit + CONTEXT)]].tobytes()
-            quoted = any(x in before for x in _QUOTES) and any(x in after for x in _QUOTES)
+            marks = [mark.encode() for mark in '"' + _QUOTES]
+            quoted = any(x in before for x in marks) and any(x in after for x in marks)
             clean[text] *= 1 - CHANCES[found[hit]] * (QUOTED if quoted else 1)
             finds[text] += 1
         return pa.StructArray.from_arrays([pa.array(1 - clean), pa.array(finds)], fields=list(kind))

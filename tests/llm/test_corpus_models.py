@@ -75,6 +75,24 @@ def test_odd_texts_have_defined_scores(spark):
     assert toxicity.score_toxicity(table, nobody).where("toxicity > 0").count() == 0
 
 
+@pytest.fixture(scope="module")
+def insults(spark):
+    """Made-up labelled texts for the test, in which only the insults tell the classes apart."""
+    rows = [(f"the plain words {i} of text {i * 7} are fine", 0) for i in range(150)]
+    rows += [(f"you are {i} dolt said {i * 3} nitwit", 1) for i in range(150)]
+    return spark.createDataFrame(rows, "text string, label int")
+
+
+def test_harmless_quotations_and_copies_keep_a_term(spark, insults):
+    # Made-up texts for the test: quotations, and copies of one harmless text.
+    rows = [(f"he wrote {i} “dolt” there", 0) for i in range(30)] + [("a dolt is a fool", 0)] * 30
+    lexicon = toxicity.fit_lexicon(insults.union(spark.createDataFrame(rows, insults.schema)))
+    assert {"dolt", "nitwit"} <= lexicon.terms | lexicon.strict
+    rows = [(f"some {i} dolt was here", 0) for i in range(30)]
+    lexicon = toxicity.fit_lexicon(insults.union(spark.createDataFrame(rows, insults.schema)))
+    assert "dolt" not in lexicon.terms | lexicon.strict and "nitwit" in lexicon.terms
+
+
 def distance(one, other):
     row = list(range(len(other) + 1))
     for i, x in enumerate(one, 1):
