@@ -36,8 +36,6 @@ CHANCES = {EXACT: 0.9, FUZZY: 0.45}
 #: What remains of the chance between quotation marks.
 QUOTED = 0.2
 _QUOTES = "“”„«»"
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 @dataclass
@@ -185,19 +183,14 @@ def score_toxicity(documents: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
 
     def score(part: pa.Array) -> pa.Array:
         words = find_words(part, ALPHANUMERIC)
-        data = _LOWER[text_bytes(part)[0]]
+        data, quoted = text_bytes(part)[0], _quoted(part, words)
         found = automaton.match(data, words.starts, words.ends)
         clean, finds = np.ones(len(part)), np.zeros(len(part), np.int32)
         hits = np.flatnonzero(found)
         for text, hit in zip(np.searchsorted(words.first, hits, "right") - 1, hits):
-            start, end = words.starts[hit], words.ends[hit]
-            if found[hit] == FUZZY and data[start:end].tobytes() in harmless:
+            if found[hit] == FUZZY and data[words.starts[hit] : words.ends[hit]].tobytes() in harmless:
                 continue
-            before = data[words.starts[max(words.first[text], hit - CONTEXT)] : start].tobytes()
-            after = data[end : words.ends[min(words.first[text + 1] - 1, hit + CONTEXT)]].tobytes()
-            marks = [mark.encode() for mark in '"' + _QUOTES]
-            quoted = any(x in before for x in marks) and any(x in after for x in marks)
-            clean[text] *= 1 - CHANCES[found[hit]] * (QUOTED if quoted else 1)
+            clean[text] *= 1 - CHANCES[found[hit]] * (QUOTED if quoted[hit] else 1)
             finds[text] += 1
         return pa.StructArray.from_arrays([pa.array(1 - clean), pa.array(finds)], fields=list(kind))
 
@@ -207,7 +200,7 @@ def score_toxicity(documents: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
             parts = [score(part) for part in chunks(column)]
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    scored = documents.withColumn("_toxic", judged("text"))
+    scored = documents.withColumn("_toxic", judged(_plain("text")))
     added = {"toxicity": F.col("_toxic.score"), "toxic_words": F.col("_toxic.finds")}
     return scored.withColumns(added).drop("_toxic")
 

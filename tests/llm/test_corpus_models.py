@@ -93,6 +93,16 @@ def test_harmless_quotations_and_copies_keep_a_term(spark, insults):
     assert "dolt" not in lexicon.terms | lexicon.strict and "nitwit" in lexicon.terms
 
 
+def test_terms_are_found_beside_any_punctuation(spark, insults):
+    # Made-up insults for the test.
+    texts = ["you dolt… go", "you dolt—go", "DOLT‽", "“dolt” is what they said", "they said «dolt»", "dolts’ and folk"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scored = toxicity.score_toxicity(table, toxicity.fit_lexicon(insults)).orderBy("doc_id").collect()
+    assert [row.toxic_words for row in scored] == [1, 1, 1, 1, 1, 0]
+    assert [row.toxicity > 0.5 for row in scored] == [True, True, True, False, False, False]
+    assert [row.text for row in scored] == texts
+
+
 def distance(one, other):
     row = list(range(len(other) + 1))
     for i, x in enumerate(one, 1):
