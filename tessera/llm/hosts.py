@@ -1,11 +1,11 @@
 """URL filtering by host and path rules, and by trust spread over the link graph.
 
 A rule covers a host, its subdomains and the paths that start with the rule's; the
-longest one that fits decides. Pages without a rule are judged by their host. Hosts with
-mostly allowed pages are trusted and those with mostly blocked pages distrusted; trust
-flows from the former along links, distrust from the latter against them (who links to a
-blocked host is suspect), both as personalised PageRank. A host with
-more distrust than trust is blocked; all others are allowed.
+longest one that fits decides. Pages without a rule are judged by their host. A host that
+rules reach is distrusted for each page they block and trusted for each other page; trust
+flows along links, distrust against them (who links to blocked pages is suspect), both as
+personalised PageRank. A host with more distrust than trust is blocked; all others are
+allowed.
 
 A null url or one without ``://`` has an empty host and path, fits no rule and is
 allowed. Repeated pages count as pages. Without links only the rules block.
@@ -86,12 +86,11 @@ def host_scores(pages: DataFrame, rounds: int = 8, damping: float = 0.85) -> Dat
         both.join(totals, ["kind", "host"]).select("kind", "host", "to", (F.col("pages") / F.col("all")).alias("share")),
         "link-shares",
     )
-    share = {x: F.avg((F.coalesce("verdict", F.lit("")) == x).cast("int")) for x in ("allow", "block")}
-    kind = F.when(share["allow"] > 0.5, "trust").when(share["block"] > 0.5, "distrust")
-    seeds = pages.where("host != ''").groupBy("host").agg(kind.alias("kind"), F.count("*").alias("pages"))
-    seeds = seeds.where("kind is not null")
-    totals = seeds.groupBy("kind").agg(F.sum("pages").alias("all"))
-    seeds = seeds.join(totals, "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("score"))
+    blocked = F.count_if(F.col("verdict") == "block").cast("double")
+    seeds = pages.where("host != ''").groupBy("host").agg(
+        F.count("verdict").alias("ruled"), (F.count("*") - blocked).alias("trust"), blocked.alias("distrust")
+    )
+    seeds = seeds.where("ruled > 0").unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
     scores = spread(both, written(seeds, "link-seeds"), rounds, damping).groupBy("host")
     return scores.agg(
         *(F.sum(F.when(F.col("kind") == x, F.col("score")).otherwise(0)).alias(x) for x in ("trust", "distrust"))

@@ -214,3 +214,12 @@ def test_url_rules_and_trust(spark):
     found = {row.page_id: (row.verdict, row.rule) for row in hosts.judge_pages(table).collect()}
     assert found == {i: page[2:] for i, page in enumerate(pages)}
     assert hosts.judge_pages(table.limit(0)).count() == 0
+
+
+def test_hosts_with_few_blocked_pages_spread_distrust(spark):
+    pages = [("https://mixed.net/es/", "")] + [(f"https://mixed.net/{i}", "") for i in range(3)]
+    pages += [("https://fan.org/", '<a href="https://mixed.net/es/">')]
+    table = spark.createDataFrame(pages, "url string, html string")
+    found = {row.url: row.verdict for row in hosts.judge_pages(table).collect()}
+    assert list(found.values()).count("allow") == 3
+    assert found["https://mixed.net/es/"] == found["https://fan.org/"] == "block"
