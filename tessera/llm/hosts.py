@@ -34,6 +34,8 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+#: Steps of the spread between two looks at whether it has settled.
+STEPS = 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)href\s*=\s*["']?\s*[a-z][a-z0-9+.\-]*://([^/?#"'>\s]+)"""
 
@@ -56,23 +58,29 @@ def deciding_rule(rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """Personalised PageRank over weighted links, cut after ``rounds`` steps.
+def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Personalised PageRank over weighted links, repeated until it settles.
 
     ``links`` has kind, host, to and share (shares of a host add up to 1); ``seeds`` has
     kind, host and score. Kinds spread side by side. Each step is one join and one sum.
+    Every few steps the scores are written; they have settled when none has grown by more
+    than ``tolerance`` of itself since, so hosts any number of links away are reached.
     """
-    start = seeds.withColumn("score", F.col("score") * (1 - damping))
-    scores = start
-    for _ in range(rounds):
-        passed = links.join(scores, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
-        )
-        scores = passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-    return scores
-
-
-def host_scores(pages: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+    start = scores = seeds.withColumn("score", F.col("score") * (1 - damping))
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS):
+            passed = links.join(scores, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
+            )
+            scores = passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = written(scores, "link-scores")
+        grown = F.col("score") - F.coalesce("before", F.lit(0.0)) > tolerance * F.col("score")
+        if scores.join(before, ["kind", "host"], "left").where(grown).isEmpty():
+            return scores
+
+
+def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Trust and distrust of each host, from pages with host, verdict and html."""
     targets = F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))
     links = pages.select("host", F.explode(F.array_distinct(targets)).alias("to"))
@@ -91,7 +99,7 @@ def host_scores(pages: DataFrame, rounds: int = 8, damping: float = 0.85) -> Dat
         F.count("verdict").alias("ruled"), (F.count("*") - blocked).alias("trust"), blocked.alias("distrust")
     )
     seeds = seeds.where("ruled > 0").unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
-    scores = spread(both, written(seeds, "link-seeds"), rounds, damping).groupBy("host")
+    scores = spread(both, written(seeds, "link-seeds"), damping, tolerance).groupBy("host")
     return scores.agg(
         *(F.sum(F.when(F.col("kind") == x, F.col("score")).otherwise(0)).alias(x) for x in ("trust", "distrust"))
     )

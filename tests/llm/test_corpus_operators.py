@@ -223,3 +223,10 @@ def test_hosts_with_few_blocked_pages_spread_distrust(spark):
     found = {row.url: row.verdict for row in hosts.judge_pages(table).collect()}
     assert list(found.values()).count("allow") == 3
     assert found["https://mixed.net/es/"] == found["https://fan.org/"] == "block"
+
+
+def test_distrust_reaches_distant_hosts(spark):
+    pages = [("https://bad.net/es/", "")]
+    pages += [(f"https://h{i}.org/", f'<a href="https://{f"h{i - 1}.org" if i else "bad.net"}/">') for i in range(11)]
+    table = spark.createDataFrame(pages, "url string, html string")
+    assert hosts.judge_pages(table).where("verdict = 'block'").count() == 12
