@@ -90,12 +90,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from (text, lang) rows; rows without text or language are ignored.
 
-    Document frequencies come from all rows; centroids from about ``sample`` texts of
-    each language, drawn by a hash of the text. A text is accepted down to
+    Document frequencies come from all rows; centroids from about ``sample`` distinct texts
+    of each language, drawn by a hash of the text. A text is accepted down to
     ``tolerance`` times the first percentile of the sample's cosines.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("text")).agg(F.count("*").alias("rows"))
+    counted = copies.groupBy("lang").agg(F.sum("rows").alias("rows"), F.count("*").alias("texts")).collect()
+    sizes = {row["lang"]: row["rows"] for row in counted}
+    texts = {row["lang"]: row["texts"] for row in counted}
     if not sizes:
         nothing = np.zeros((0, DIMENSIONS), np.float32)
         return LanguageModel(np.ones(DIMENSIONS), [], nothing, np.zeros(0), UNKNOWN)
@@ -105,7 +108,7 @@ def fit_languages(
         counts[row["feature"]] = row["n"]
     weights = (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.1).astype(np.float32)
 
-    shares = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, sample / n)))
+    shares = F.create_map(*(F.lit(x) for k, n in texts.items() for x in (k, sample / n)))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
@@ -117,7 +120,7 @@ def fit_languages(
         found = {"lang": rows["lang"].iloc[0], "accepts": tolerance * lowest}
         return pd.DataFrame([found | {"centroid": x.tobytes()} for x in centroids])
 
-    drawn = labelled.where(draw < shares[F.col("lang")]).groupBy("lang")
+    drawn = labelled.where(draw < shares[F.col("lang")]).distinct().groupBy("lang")
     rows = drawn.applyInPandas(fit, "lang string, accepts double, centroid binary").collect()
     rows = sorted(rows, key=lambda row: (row["lang"], bytes(row["centroid"])))
     centroids = np.frombuffer(b"".join(row["centroid"] for row in rows), np.float32)

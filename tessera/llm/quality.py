@@ -106,7 +106,8 @@ def fit_quality(
     """Learn from rows of text and label (0 or 1).
 
     Log-count ratios cover all rows; the hinge-loss model sees about ``sample`` of them,
-    half from each class where there are as many, drawn by a hash of the text.
+    half from each class where there are as many, drawn by a hash of the text. Copies of a
+    text count once there.
     """
     label = F.col("label").cast("int").alias("label")
     labelled = labelled.where("label in (0, 1)").select("text", label)
@@ -123,8 +124,10 @@ def fit_quality(
     ratios = np.log(chances[1] / chances[0])
 
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("label") == 1, sample / 2 / texts[1]).otherwise(sample / 2 / texts[0])
-    drawn = labelled.where(draw < share).mapInArrow(_features, "label int, features array<int>")
+    distinct = labelled.select("label", F.xxhash64("text")).distinct().groupBy("label").count()
+    distinct = {row["label"]: row["count"] for row in distinct.collect()}
+    share = F.when(F.col("label") == 1, sample / 2 / distinct[1]).otherwise(sample / 2 / distinct[0])
+    drawn = labelled.where(draw < share).distinct().mapInArrow(_features, "label int, features array<int>")
     rows = sorted(drawn.collect(), key=lambda row: (row["label"], row["features"]))
     labels = np.array([row["label"] for row in rows])
     if len(set(labels)) < 2:

@@ -75,6 +75,17 @@ def test_odd_texts_have_defined_scores(spark):
     assert toxicity.score_toxicity(table, nobody).where("toxicity > 0").count() == 0
 
 
+def test_samples_hold_each_text_once(spark, monkeypatch):
+    # Made-up texts for the test, each a hundred times.
+    rows = [(f"text {'abcdefghij'[i]} of {'some other'.split()[i % 2]} kind", i % 2, "en") for i in range(10)] * 100
+    table = spark.createDataFrame(rows, "text string, label int, lang string")
+    seen, learn = [], quality.dual_coordinate_descent
+    monkeypatch.setattr(quality, "dual_coordinate_descent", lambda rows, *rest: seen.append(len(rows)) or learn(rows, *rest))
+    quality.fit_quality(table, sample=10)
+    assert seen == [8, 10]
+    assert languages.fit_languages(table, sample=10).languages == ["en"] * 3
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Made-up labelled texts for the test, in which only the insults tell the classes apart."""
