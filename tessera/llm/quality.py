@@ -1,7 +1,7 @@
 """A quality classifier with naive Bayes support vectors.
 
 Features are indicators of byte and word-shape n-grams. Each is scaled by the log ratio
-of its frequencies in the two classes, counted over all labelled texts; a linear hinge
+of its frequencies in the two classes, counted over all texts learned from; a linear hinge
 loss is then minimised by dual coordinate descent on a bounded sample of these, and a
 logistic curve turns margins into probabilities.
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.grams import indicators
-from tessera.llm.tables import held_out, read
+from tessera.llm.tables import held_out, labelled_texts, read
 from tessera.llm.words import chunks
 
 DIMENSIONS = 1 << 14
@@ -101,9 +101,10 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_quality(
-    labelled: DataFrame, sample: int = 6000, cost: float = 1.0, epochs: int = 12
+    labelled: DataFrame, sample: int = 6000, cost: float = 1.0, epochs: int = 12, odds: float | None = None
 ) -> QualityModel:
-    """Learn from rows of text and label (0 or 1).
+    """Learn from rows of text and label (0 or 1). ``odds`` is the log odds of label 1 in
+    general, for rows drawn with other shares.
 
     Log-count ratios cover all rows; the hinge-loss model sees about ``sample`` of them,
     half from each class where there are as many, drawn by a hash of the text. Copies of a
@@ -116,7 +117,7 @@ def fit_quality(
     for row in counted.groupBy("label", "feature").agg(F.sum("n").alias("n")).collect():
         counts[row["label"], row["feature"]] = row["n"]
     texts = counts[:, -1]
-    odds = float(np.log((texts[1] + 1) / (texts[0] + 1)))
+    odds = float(np.log((texts[1] + 1) / (texts[0] + 1))) if odds is None else odds
     constant = QualityModel(np.zeros(DIMENSIONS), np.ones(DIMENSIONS), 0.0, odds)
     if not texts.all():
         return constant
@@ -174,7 +175,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     labels = labels.where(~held_out(F.col("doc_id")) & F.col("label").isNotNull())
-    scored = score_quality(documents, fit_quality(documents.join(labels, "doc_id")))
+    counts = labels.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    odds = float(np.log((counts[0] + 1) / (counts[1] + 1)))
+    scored = score_quality(documents, fit_quality(labelled_texts(documents, labels), odds=odds))
     return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),

@@ -26,6 +26,19 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = 20000) -> DataFrame:
+    """(text, label) of up to ``most`` documents of either label (0 or 1), each text once.
+
+    The ids are drawn by hash from ``labels`` (doc_id, label) and broadcast, at most twice
+    ``most`` of them, so the texts of other documents are neither moved nor kept.
+    """
+    draw = F.xxhash64("doc_id"), "doc_id"
+    drawn = [labels.where(F.col("label") == label).orderBy(*draw).limit(most) for label in (0, 1)]
+    ids = F.broadcast(drawn[0].union(drawn[1]).select("doc_id", F.col("label").cast("int").alias("label")))
+    texts = documents.select("doc_id", "text").where("text is not null").join(ids, "doc_id")
+    return written(texts.select("text", "label").distinct(), "labelled-texts")
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by id, that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.lexicon import EXACT, FUZZY, Automaton, within_one_edit
-from tessera.llm.tables import held_out, read, written
+from tessera.llm.tables import held_out, labelled_texts, read, written
 from tessera.llm.words import ALPHANUMERIC, Words, chunks, find_words, mix, text_bytes
 
 #: Words on either side that tell a quotation from abuse.
@@ -210,7 +210,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
     labels = labels.where(~held_out(F.col("doc_id")) & F.col("label").isNotNull())
-    scored = score_toxicity(documents, fit_lexicon(documents.join(labels, "doc_id")))
+    scored = score_toxicity(documents, fit_lexicon(labelled_texts(documents, labels)))
     return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
