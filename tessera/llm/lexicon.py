@@ -3,7 +3,8 @@
 The trie of all terms is intersected with the automaton of words at most one edit away:
 a state is the set of (trie node, edits so far) that a word's bytes can have reached.
 States become rows of a table, so a batch of words moves on byte by byte with one numpy
-lookup; words that can no longer match drop out. Edits count UTF-8 bytes.
+lookup; words that can no longer match drop out. Edits count UTF-8 bytes: one inserted,
+missing or changed, or two neighbours swapped.
 """
 
 from __future__ import annotations
@@ -14,12 +15,18 @@ EXACT, FUZZY = 1, 2
 
 
 def within_one_edit(one: bytes, other: bytes) -> bool:
-    """Whether two different words are one inserted, missing or changed byte apart."""
+    """Whether two different words are one edit apart."""
     shorter, longer = sorted((one, other), key=len)
     same = next((i for i, (x, y) in enumerate(zip(shorter, longer)) if x != y), len(shorter))
+    if shorter[same : same + 2] == longer[same : same + 2][::-1] and shorter[same + 2 :] == longer[same + 2 :]:
+        return True
     return shorter[same + (len(shorter) == len(longer)) :] == longer[same + 1 :]
 
 
+#: Added to the byte that must follow to complete a swap, in place of a number of edits.
+_SWAP = 2
+
+
 class Automaton:
     """``terms`` match with up to one edit, ``stems`` all words they begin.
 
@@ -69,13 +76,22 @@ class Automaton:
     def _step(self, state: frozenset[tuple[int, int]], byte: int) -> frozenset[tuple[int, int]]:
         places = set()
         for node, edits in state:
+            if edits >= _SWAP:
+                if byte == edits - _SWAP:
+                    places.add((node, 1))
+                continue
             if byte in self._children[node]:
                 child = self._children[node][byte]
                 if not edits or child in self._fuzzy:
                     places.add((child, edits))
             if not edits and node in self._fuzzy:
                 places.add((node, 1))
-                places |= {(x, 1) for x in self._children[node].values() if x in self._fuzzy}
+                for skipped, child in self._children[node].items():
+                    if child in self._fuzzy:
+                        places.add((child, 1))
+                        after = self._children[child].get(byte)
+                        if after in self._fuzzy:
+                            places.add((after, _SWAP + skipped))
         return self._closed(places)
 
     def _build(self, alphabet: list[int]) -> None:
@@ -94,7 +110,7 @@ class Automaton:
                     continue
                 if after not in numbers:
                     numbers[after] = len(numbers) + 1
-                    ends = {edits for node, edits in after if node in self._terms}
+                    ends = {edits for node, edits in after if edits < _SWAP and node in self._terms}
                     ends |= {edits for node, edits in after if not edits and node in self._strict}
                     accepts[numbers[after]] = EXACT if 0 in ends else FUZZY if ends else 0
                     queue.append(after)

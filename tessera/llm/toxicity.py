@@ -4,7 +4,7 @@ The lexicon holds words that stand in many different contexts of texts labelled
 and, for the size of both classes, next to never in other texts, and stems with the same
 property over all words they begin. A context is the word before. Counting contexts
 rather than texts gives copies of a text no weight, and other texts may quote a term. A Levenshtein automaton over the lexicon's trie also finds terms with
-one typo, except words that the other texts use; terms with several such neighbours, as
+one typo (a letter changed, missing or too many, or two swapped), except words that the other texts use; terms with several such neighbours, as
 in languages with many endings, must match exactly.
 
 Each find adds to the score by its context window: less inside quotation marks (someone
@@ -31,8 +31,10 @@ CONTEXT = 6
 #: Terms shorter than this must match exactly; their neighbours are other words.
 FUZZY_LENGTH = 5
 STEM_LENGTHS = range(4, 9)
-#: Chance that a text is toxic given one find; one likely typo is no proof, two are.
+#: Chance that a text is toxic given one find. One likely typo is no proof, two are; a word
+#: of ``CLEAR_LENGTH`` bytes or more is hardly close to a term by chance.
 CHANCES = {EXACT: 0.9, FUZZY: 0.45}
+CLEAR_LENGTH, CLEAR_CHANCE = 8, 0.6
 #: What remains of the chance between quotation marks.
 QUOTED = 0.2
 _QUOTES = "“”„«»"
@@ -190,7 +192,9 @@ def score_toxicity(documents: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
         for text, hit in zip(np.searchsorted(words.first, hits, "right") - 1, hits):
             if found[hit] == FUZZY and data[words.starts[hit] : words.ends[hit]].tobytes() in harmless:
                 continue
-            clean[text] *= 1 - CHANCES[found[hit]] * (QUOTED if quoted[hit] else 1)
+            clear = found[hit] == FUZZY and words.ends[hit] - words.starts[hit] >= CLEAR_LENGTH
+            chance = CLEAR_CHANCE if clear else CHANCES[found[hit]]
+            clean[text] *= 1 - chance * (QUOTED if quoted[hit] else 1)
             finds[text] += 1
         return pa.StructArray.from_arrays([pa.array(1 - clean), pa.array(finds)], fields=list(kind))
 

@@ -115,12 +115,27 @@ def test_terms_are_found_beside_any_punctuation(spark, insults):
 
 
 def distance(one, other):
-    row = list(range(len(other) + 1))
+    """Edits between two words, a swap of neighbours counting as one."""
+    table = {(i, j): i + j for i in range(len(one) + 1) for j in range(len(other) + 1) if not i or not j}
     for i, x in enumerate(one, 1):
-        above, row[0] = row[0], i
         for j, y in enumerate(other, 1):
-            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
-    return row[-1]
+            table[i, j] = min(table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + (x != y))
+            if i > 1 and j > 1 and x == other[j - 2] and y == one[i - 2]:
+                table[i, j] = min(table[i, j], table[i - 2, j - 2] + 1)
+    return table[len(one), len(other)]
+
+
+def test_a_typo_of_a_long_term_is_enough(spark):
+    # Made-up texts and insults for the test.
+    rows = [(f"the plain words {i} of text {i * 7} are fine", 0) for i in range(150)]
+    rows += [(f"you are {i} blockheads said {i * 3}", 1) for i in range(150)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    lexicon.terms, lexicon.stems = {"blockheads", "dolts"}, set()
+    texts = ["you bolckheads", "you blokheads", "you doltz", "they said “blockhaeds” there", "you bolkheads"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scored = toxicity.score_toxicity(table, lexicon).orderBy("doc_id").collect()
+    assert [row.toxicity >= 0.5 for row in scored] == [True, True, False, False, False]
+    assert [row.toxic_words for row in scored] == [1, 1, 1, 1, 0]
 
 
 def test_automaton_matches_edit_distance():
