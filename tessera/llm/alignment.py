@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from tessera.llm.perfect_hash import PerfectHash
 from tessera.llm.tables import read, written
 from tessera.llm.tokenizers import ByteTokens, PieceTokens, load
-from tessera.llm.words import chunks
+from tessera.llm.words import chunks, text_bytes
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Tokens of one tokenizer that are aligned together, or one text.
-PART = 1 << 18
+#: Bytes of packed ids that are aligned together, or one text.
+PART = 1 << 17
 #: Counts that travel together when vectors are summed.
 BLOCK = 1 << 12
 _COUNTS = "block int, counts array<long>"
@@ -50,7 +50,7 @@ class Links(NamedTuple):
     first: np.ndarray
 
     def pairs(self) -> np.ndarray:
-        return self.a.astype(np.int64) << 32 | self.b
+        return self.a << 32 | self.b
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sums of a value of each link over each text."""
@@ -59,7 +59,8 @@ class Links(NamedTuple):
 
 
 def tokenize(documents: DataFrame, folder: str | None = None) -> DataFrame:
-    """doc_id with the token ids ``a`` and ``b`` of each document.
+    """doc_id with the token ids ``a`` and ``b`` of each document, packed in as few bytes
+    as the vocabularies need.
 
     ``folder`` holds the files of both tokenizers on every executor (default: the
     environment variable TOKENIZER_DIR).
@@ -75,26 +76,26 @@ def tokenize(documents: DataFrame, folder: str | None = None) -> DataFrame:
                 ids = list(zip(texts, first.encode(texts), second.encode(texts)))
                 kept = [bool(t) and first.whole(a, t) and second.whole(b, t) for t, a, b in ids]
                 columns = [
-                    pa.array([row[i] if whole else [] for row, whole in zip(ids, kept)], pa.list_(pa.int32()))
-                    for i in (1, 2)
+                    pa.array([np.array(row[i] if whole else [], kind).tobytes() for row, whole in zip(ids, kept)])
+                    for i, kind in ((1, first.id_type), (2, second.id_type))
                 ]
                 own = batch.column("doc_id").slice(low, len(part))
                 yield pa.record_batch([own, *columns], names=["doc_id", "a", "b"])
                 low += len(part)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, a array<int>, b array<int>")
+    return documents.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, a binary, b binary")
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column and the offset of each list in them."""
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return lists.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
+def _flat(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in a column of packed ids and the offset of each text in them."""
+    data, offsets = text_bytes(packed)
+    return data.view(kind).astype(np.int64), offsets // kind.itemsize
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, offsets = _flat(batch.column("a"))
+        _, offsets = text_bytes(batch.column("a"))
         low = 0
         while low < len(batch):
             high = int(np.searchsorted(offsets, offsets[low] + PART, "right")) - 1
@@ -108,14 +109,14 @@ class _Aligner:
 
     def __init__(self, folder: str | None) -> None:
         where = folder or os.environ["TOKENIZER_DIR"]
-        self._a = load(ByteTokens, f"{where}/{A_FILE}").lengths
-        self._b = load(PieceTokens, f"{where}/{B_FILE}").lengths
+        self._a, self._b = load(ByteTokens, f"{where}/{A_FILE}"), load(PieceTokens, f"{where}/{B_FILE}")
 
     def links(self, part: pa.RecordBatch) -> Links:
         """All links of a part. Both tokenizers cover the same bytes, so each stretch
         between neighbouring token ends lies in one token of either."""
-        (a, a_first), (b, _) = _flat(part.column("a")), _flat(part.column("b"))
-        a_ends, b_ends = np.cumsum(self._a[a]), np.cumsum(self._b[b])
+        a, a_first = _flat(part.column("a"), self._a.id_type)
+        b, _ = _flat(part.column("b"), self._b.id_type)
+        a_ends, b_ends = np.cumsum(self._a.lengths[a]), np.cumsum(self._b.lengths[b])
         marks = np.zeros((a_ends[-1] if len(a) else 0) + 1, np.uint8)
         marks[a_ends] = 1
         marks[b_ends] |= 2
@@ -137,13 +138,13 @@ def _group_texts(links: Links) -> pa.Array:
     a_until = np.cumsum(np.bincount(group[a], minlength=groups))
     b_until = np.concatenate([[0], np.cumsum(np.bincount(group[b], minlength=groups))])
     places = np.arange(a.sum()) + b_until[group[a]], np.arange(b.sum()) + a_until[group[b]]
-    ids, marks = np.empty((2, a.sum() + b.sum()), np.int64)
+    ids, marks = np.empty((2, a.sum() + b.sum()), np.int32)
     ids[places[0]], ids[places[1]] = links.a[a], links.b[b]
     marks[:] = ord(",")
     ends = a_until + b_until[1:] - 1
     marks[a_until + b_until[:-1] - 1], marks[ends] = ord("|"), ord(";")
 
-    scale = 10 ** np.arange(len(str(ids.max(initial=0))) - 1, -1, -1)
+    scale = 10 ** np.arange(len(str(ids.max(initial=0))) - 1, -1, -1, dtype=np.int32)
     letters = np.concatenate([ids[:, None] // scale % 10 + ord("0"), marks[:, None]], axis=1).astype(np.uint8)
     shown = np.concatenate([ids[:, None] >= np.where(scale > 1, scale, 0), np.ones((len(ids), 1), bool)], axis=1)
     last = np.concatenate([[0], np.cumsum(closed)])[links.first]
@@ -212,7 +213,7 @@ def count_pairs(tokens: DataFrame, pairs: np.ndarray, folder: str | None = None)
             number = shared.value.find(links.pairs())
             text = np.repeat(np.arange(len(part)), np.diff(links.first))
             once = np.unique((text * size + number)[number >= 0])
-            counts += np.bincount(once % size, minlength=len(counts))
+            np.add.at(counts, once % size, 1)
         yield from _blocks(dict(enumerate(counts.reshape(-1, BLOCK))))
 
     counts = np.zeros(-(-size // BLOCK) * BLOCK, np.int64)
@@ -256,7 +257,7 @@ def _looked_up(tokens: DataFrame, counts: Broadcast[PairCounts], folder: str | N
     kind = tokens.schema["doc_id"].dataType.simpleString()
     described = ", ".join(f"{name} long" for name in _SIZES) + ", groups string"
     sums = ", ".join(f"{name} long" for name in _SUMS)
-    return tokens.mapInArrow(looked, f"doc_id {kind}, {described if last else 'a array<int>, b array<int>'}, {sums}")
+    return tokens.mapInArrow(looked, f"doc_id {kind}, {described if last else 'a binary, b binary'}, {sums}")
 
 
 def align_tokens(documents: DataFrame, folder: str | None = None, at_once: int = 1 << 21) -> DataFrame:

@@ -39,6 +39,11 @@ class _Tokens:
     def lengths(self) -> np.ndarray:
         return np.array([len(piece) for piece in self.pieces], np.int64)
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The smallest type that holds all ids."""
+        return np.min_scalar_type(len(self.pieces))
+
     def whole(self, ids: list[int], text: str) -> bool:
         """Whether the tokens' bytes are those of a space and the text."""
         return b"".join(map(self.pieces.__getitem__, ids)) == b" " + text.encode()
@@ -54,18 +59,26 @@ class ByteTokens(_Tokens):
         for entry in entries:
             self.pieces[ids[entry]] = bytes(letters[letter] for letter in entry)
         merged = [ids["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
-        self._slow = tokenizers.Tokenizer.from_file(path)
-        self._slow.encode_special_tokens = True
-        self._fast = None
-        if merged == sorted(merged):
-            ranks = {self.pieces[i]: i for i in [*map(ids.get, letters), *merged]}
-            self._fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        #: Ids in the order of merges, if they have it: the fast encoder takes ids for ranks.
+        self._ranked = [*map(ids.get, letters), *merged] if merged == sorted(merged) else []
+        self._path = path
+
+    @cached_property
+    def _slow(self) -> tokenizers.Tokenizer:
+        encoder = tokenizers.Tokenizer.from_file(self._path)
+        encoder.encode_special_tokens = True
+        return encoder
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        ranks = {self.pieces[i]: i for i in self._ranked}
+        return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self._encode(" " + text) for text in texts]
 
     def _encode(self, text: str) -> list[int]:
-        if self._fast is None or (len(text) >= 10000 and _LONG_GAP.search(text)):
+        if not self._ranked or (len(text) >= 10000 and _LONG_GAP.search(text)):
             return self._slow.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 
