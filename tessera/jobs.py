@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import catalog_reports
 from tessera.plans import customer_reports
+from tessera.plans import customer_duplicates
+from tessera.plans import customer_keys
 from tessera.plans import deliveries
+from tessera.plans import delivery_load
 from tessera.plans import estimates
 from tessera.plans import gold
 from tessera.plans import identity
+from tessera.plans import late_lines
 from tessera.plans import loads
 from tessera.plans import mining
 from tessera.plans import quality
@@ -95,6 +99,10 @@ JOBS: dict[str, Job] = {
     "load_gold": Job(loads.load_gold_job, loads.LOAD_GOLD_SQL),
     "warehouse_refresh": Job(loads.warehouse_refresh_job, loads.WAREHOUSE_REFRESH_SQL),
     "export_fact_by_month": Job(loads.export_fact_by_month_job, loads.EXPORT_FACT_BY_MONTH_SQL),
+    "warehouse_delivery_load": Job(delivery_load.warehouse_delivery_load_job, delivery_load.WAREHOUSE_DELIVERY_LOAD_SQL),
+    "stable_customer_keys": Job(customer_keys.stable_customer_keys_job, customer_keys.STABLE_CUSTOMER_KEYS_SQL),
+    "sales_late_line_impact": Job(late_lines.sales_late_line_impact_job, late_lines.SALES_LATE_LINE_IMPACT_SQL),
+    "possible_duplicate_customers": Job(customer_duplicates.possible_duplicate_customers_job),
     "stream_delivery_ingest": Job(streams.stream_delivery_ingest_job, streams.STREAM_DELIVERY_INGEST_SQL),
     "stream_sales_enrichment": Job(streams.stream_sales_enrichment_job, streams.STREAM_SALES_ENRICHMENT_SQL),
     "stream_daily_order_revenue": Job(streams.stream_daily_order_revenue_job, streams.STREAM_DAILY_ORDER_REVENUE_SQL),

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tessera.functions.codes import MAX_TEXT_LENGTH
+
 
 def stamp_load_time(df: DataFrame, as_of: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
     """Add one load instant, identical on every row of every table in a load."""
@@ -30,3 +32,9 @@ def conform(df: DataFrame, schema: StructType, max_text_length: int | None = Non
             ).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
+
+
+def limit_text(df: DataFrame, most: int = MAX_TEXT_LENGTH) -> DataFrame:
+    """The same rows, failing the job that reads a string longer than ``most`` characters
+    (trailing spaces aside)."""
+    return conform(df, df.schema, most)

@@ -14,7 +14,7 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -261,7 +261,12 @@ def length_limit_violations_job(spark: SparkSession, folder: str) -> DataFrame:
 def delivered_customers(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Customer records from loaded lines of the customer feed, with a usable id and a
     valid ISO create date, as raw bronze columns plus arrival and line number."""
-    rows = as_feed_rows(classify(lines if deduplicated else latest_copies(lines)), "crm_cust_info")
+    return usable_customers(classify(lines if deduplicated else latest_copies(lines)))
+
+
+def usable_customers(classified: DataFrame) -> DataFrame:
+    """The customer records among classified lines that have an id and a valid date."""
+    rows = as_feed_rows(classified, "crm_cust_info")
     date = parse_iso_date("cst_create_date", lenient=True)
     usable = F.trim(F.col("cst_id")).isNotNull() & (F.trim(F.col("cst_id")) != F.lit("")) & date.isNotNull()
     return rows.where(usable).withColumn("cst_id", F.trim(F.col("cst_id")).cast("bigint")).withColumn(
@@ -370,11 +375,9 @@ def _is_int_text(c: str):
     return t.isNull() | t.try_cast("bigint").isNotNull()
 
 
-def delivered_sales(lines: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Loaded order lines split into (parseable, skipped). A line is skipped when its
-    customer id, a date or a measure is not integer text, or a date is impossible.
-    Pass ``deduplicated`` when each (file, line) already occurs once (as in a stream)."""
-    rows = as_feed_rows(classify(lines if deduplicated else latest_copies(lines)), "crm_sales_details")
+def can_be_typed() -> Column:
+    """Whether a raw order line follows the sales rules: its customer id, dates and
+    measures are integer text (or NULL), and no date is impossible."""
     numeric = [_is_int_text(c) for c in ("sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
                                          "sls_sales", "sls_quantity", "sls_price")]
     qty_int = F.trim(F.col("sls_quantity")).isNull() | F.trim(F.col("sls_quantity")).try_cast("int").isNotNull()
@@ -384,7 +387,14 @@ def delivered_sales(lines: DataFrame, deduplicated: bool = False) -> tuple[DataF
         checked = t.isNull() | (F.trim(t).try_cast("bigint") == F.lit(0)) | (F.length(t) != F.lit(8))
         iso = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
         ok = ok & (checked | (t.rlike("^[0-9]{8}$") & iso.try_cast("date").isNotNull()))
-    flagged = rows.withColumn("_ok", ok)
+    return ok
+
+
+def delivered_sales(lines: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Loaded order lines split into (parseable, skipped), see ``can_be_typed``.
+    Pass ``deduplicated`` when each (file, line) already occurs once (as in a stream)."""
+    rows = as_feed_rows(classify(lines if deduplicated else latest_copies(lines)), "crm_sales_details")
+    flagged = rows.withColumn("_ok", can_be_typed())
     return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 
 

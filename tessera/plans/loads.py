@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.conform import limit_text
 from tessera.plans.gold import gold_from_bronze, publish_gold, warehouse_sql
 from tessera.plans.silver import LOAD_INSTANT, SILVER_BUILDERS, build_silver
 from tessera.sources.bronze import folder_state, read_bronze
@@ -24,10 +25,14 @@ def _label(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
+def _silver_to_write(bronze: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:
+    return {name: limit_text(frame) for name, frame in build_silver(bronze, as_of).items()}
+
+
 def load_silver(warehouse: Warehouse, bronze: dict[str, DataFrame], as_of: dt.datetime = LOAD_INSTANT) -> DataFrame:
     """Refresh all six silver tables from bronze with one load instant; publish all six
-    or none. Returns rows written per table."""
-    run, counts = warehouse.write_layer("silver", _label(as_of), build_silver(bronze, as_of))
+    or none. Text over the column limit fails the load. Returns rows written per table."""
+    run, counts = warehouse.write_layer("silver", _label(as_of), _silver_to_write(bronze, as_of))
     warehouse.publish_views("silver", run, list(counts))
     return report(warehouse.spark, "silver", counts)
 
@@ -48,7 +53,7 @@ def warehouse_refresh(
     label = _label(as_of) + state
     current, published = warehouse.current_run("silver", label), warehouse.current_run("gold", label)
     if current is None or (published is not None and published[0] >= current[0]):
-        run, silver_counts = warehouse.write_layer("silver", label, build_silver(bronze, as_of))
+        run, silver_counts = warehouse.write_layer("silver", label, _silver_to_write(bronze, as_of))
     else:
         run, silver_counts = current
     warehouse.publish_views("silver", run, list(silver_counts))

@@ -26,7 +26,7 @@ from tessera.functions.text import (
     substring_from,
     trim_spaces,
 )
-from tessera.operators.conform import conform, stamp_load_time
+from tessera.operators.conform import conform, limit_text, stamp_load_time
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.intervals import close_intervals, number_versions
 from tessera.schemas import schema
@@ -179,7 +179,7 @@ def read_silver(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_INST
 def _refreshed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Build one silver table, replace the published one by it and return it."""
     built = SILVER_BUILDERS[table](read_table(spark, folder, table), LOAD_INSTANT)
-    return job_warehouse(spark).refresh_table("silver", table, built)
+    return job_warehouse(spark).refresh_table("silver", table, limit_text(built))
 
 
 def silver_customers_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,11 +84,12 @@ class Warehouse:
     def write_layer(self, layer: str, label: str, frames: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
         """Write every table of a layer under a new run, side by side, and commit it last."""
         run = self.new_run(label)
-        counts = self._write_tables(layer, run, frames)
+        counts = self.write_tables(layer, run, frames)
         self.commit(layer, run, label, counts)
         return run, counts
 
-    def _write_tables(self, layer: str, run: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+    def write_tables(self, layer: str, run: str, frames: dict[str, DataFrame]) -> dict[str, int]:
+        """Write tables of a run side by side and return their row counts."""
         with ThreadPoolExecutor(max(1, len(frames))) as pool:
             rows = pool.map(lambda name: self.write_table(layer, run, name, frames[name]), frames)
             return dict(zip(frames, rows))
@@ -146,7 +147,7 @@ class Warehouse:
         carried over by reference, not copied."""
         current = self.tables(layer)
         run = self.new_run(label)
-        counts = self._write_tables(layer, run, frames)
+        counts = self.write_tables(layer, run, frames)
         self.commit(layer, run, label, counts, carried=current)
         return run, {**{n: c for n, (_, c) in current.items()}, **counts}
 
@@ -161,6 +162,19 @@ class Warehouse:
         self.commit(layer, run, label, {}, carried=carried)
         return run, added
 
+    def update_tables(
+        self, layer: str, label: str, replaced: dict[str, DataFrame], appended: dict[str, DataFrame]
+    ) -> str:
+        """Publish new versions of some tables and additions to others in one commit; the
+        layer's remaining tables are carried over. Returns the run."""
+        current, run = self.tables(layer), self.new_run(label)
+        counts = self.write_tables(layer, run, {**replaced, **appended})
+        for name in appended:
+            paths, rows = current.get(name, ([], 0))
+            current[name] = (paths + [self.table_path(layer, run, name)], rows + counts.pop(name))
+        self.commit(layer, run, label, counts, carried=current)
+        return run
+
     def publish_views(self, layer: str, run: str, tables: list[str]) -> None:
         """Session views ``<layer>_<table>`` over one committed run."""
         paths = self.tables(layer, run)

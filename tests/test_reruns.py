@@ -10,6 +10,7 @@ from tessera.functions.dates import parse_compact_date
 from tessera.operators.components import connected_components
 from tessera.operators.ranking import competition_rank
 from tessera.plans import deliveries, gold, quality, sales_reports
+from tessera.sources.bronze import BRONZE_TABLES
 from tessera.sources.feeds import classify
 from tessera.streaming import feeds as streams
 
@@ -60,22 +61,17 @@ def test_odd_lines_are_quarantined(spark):
 
 def test_reports_follow_changed_bronze_tables(spark, sf_tiny, tmp_path):
     folder = tmp_path / "bronze"
-    shutil.copytree(sf_tiny, folder)
+    folder.mkdir()
+    for name in BRONZE_TABLES:
+        shutil.copyfile(f"{sf_tiny}/{name}.parquet", folder / f"{name}.parquet")
     before = gold.gold_from_bronze(spark, str(folder)).fact_sales.count()
     few = spark.read.parquet(f"{sf_tiny}/crm_sales_details.parquet").limit(10)
-    shutil.copytree(_written(few, tmp_path / "few"), folder / "new")
-    (folder / "new").rename(folder / "sales")
     (folder / "crm_sales_details.parquet").unlink()
-    (folder / "sales").rename(folder / "crm_sales_details.parquet")
+    few.write.parquet(str(folder / "crm_sales_details.parquet"))
     after = gold.gold_from_bronze(spark, str(folder)).fact_sales.count()
     assert after < 50 < before
 
 
-def _written(frame, path):
-    frame.write.parquet(str(path))
-    return path
-
-
 def test_compact_dates_need_eight_digits(spark):
     frame = spark.createDataFrame([("20240229",), ("0",), (None,), ("2024",)], "d string")
     assert [r[0] for r in frame.select(parse_compact_date("d")).collect()] == [dt.date(2024, 2, 29), None, None, None]
