@@ -45,6 +45,27 @@ def parse_fields(line: Column, count: int) -> Column:
     return F.get(whole, 0)
 
 
+def split_fields(line: Column) -> Column:
+    """The field values of a line with any number of fields, as an array of strings; an
+    unquoted empty field counts as the empty string.
+
+    Cut at quotes, every other part of a line lies outside them, and only commas there end
+    a field. An empty part between two quoted ones stands for a doubled quote."""
+    border = "\u0001"
+    parts = F.transform(
+        F.split(line, '"'), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(border))).otherwise(part)
+    )
+
+    def value(field: Column) -> Column:
+        cut = F.split(field, '"')
+        doubled = F.transform(
+            cut, lambda part, i: F.when((i % 2 == 0) & (part == "") & (i > 0) & (i < F.size(cut) - 1), '"').otherwise(part)
+        )
+        return F.array_join(doubled, "")
+
+    return F.transform(F.split(F.array_join(parts, '"'), border), value)
+
+
 def any_longer_than(values: Column, limit: int) -> Column:
     """True when some value is longer than ``limit`` characters once trailing spaces are
     removed (trailing spaces beyond the limit are tolerated)."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.functions import codes
+from tessera.functions.csvline import split_fields, strip_line_end
 from tessera.functions.dates import parse_iso_date
 from tessera.plans.silver import (
     CUSTOMER_TIE_COLUMNS,
@@ -27,12 +28,13 @@ from tessera.plans.silver import (
     clean_sales_columns,
     silver_customers,
 )
-from tessera.operators.conform import conform, stamp_load_time
+from tessera.operators.conform import conform, limit_text, stamp_load_time
 from tessera.schemas import layer_schemas, schema
 from tessera.sources.bronze import BRONZE_TABLES, FEED_COLUMNS, bronze_ddl, read_table
 from tessera.sources.feeds import FEED_FIELD_COUNTS, FIELD_COLUMNS, as_feed_rows, classify, latest_copies
 from tessera.sources.csv import type_bronze
 from tessera.storage.layers import Warehouse, job_warehouse
+from tessera.storage.workspace import fresh_folder
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -52,14 +54,23 @@ def land_lines(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFra
     reasons) to a quarantine table. Lines already landed by an earlier run are skipped
     and each append is one atomic job commit, so a rerun never lands a line twice.
     Returns the classified lines of this run's input."""
-    classified = classify(latest_copies(lines)).persist()
+    return _land_classified(spark, _classified_once(spark, lines), warehouse)
+
+
+def _classified_once(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The classified lines, written so that several targets can read them."""
+    path = fresh_folder(spark, "classified_lines")
+    classify(latest_copies(lines)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _land_classified(spark: SparkSession, classified: DataFrame, warehouse: str) -> DataFrame:
     loaded_path, quarantine_path = f"{warehouse}/bronze/landed_lines", f"{warehouse}/bronze/quarantined_lines"
     new = classified
     for path in (loaded_path, quarantine_path):
         previous = _read_or_none(spark, path)
         if previous is not None:
             new = new.join(previous.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    new = new.persist()
     loaded = with_field_columns_frame(new.where(F.col("status") == F.lit("loaded")))
     _append(loaded.select("feed", "file_name", "line_no", "arrived_at", *FIELD_COLUMNS), loaded_path)
     _append(
@@ -94,8 +105,9 @@ def ingest_delivery_quarantine_job(spark: SparkSession, folder: str) -> DataFram
     """Every delivered data line once, with status 'loaded' or 'quarantined' and the first
     problem found (blank, quote, field_count, too_long, bad_id)."""
     warehouse, lines = job_warehouse(spark), read_table(spark, folder, "feed_lines")
-    append_lines_to_bronze(warehouse, lines)
-    return land_lines(spark, lines, warehouse.root)
+    classified = _classified_once(spark, lines)
+    _append_to_feeds(warehouse, "lines", classified)
+    return _land_classified(spark, classified, warehouse.root)
 
 
 def file_verdicts(classified: DataFrame) -> DataFrame:
@@ -175,7 +187,15 @@ def load_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, lines = job_warehouse(spark), read_table(spark, folder, "feed_lines")
     create_layers(warehouse)
     append_files_to_bronze(warehouse, lines)
-    return load_bronze(spark, lines, warehouse.root)
+    load_bronze(spark, lines, warehouse.root)
+    return landed_files(spark, lines, warehouse.root)
+
+
+def landed_files(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
+    """All landed lines of the files in ``lines`` that are accepted, whichever run landed them."""
+    accepted = file_verdicts(classify(latest_copies(lines))).where("accepted").select("file_name")
+    landed = spark.read.parquet(f"{warehouse}/bronze/delivered_files").drop("load_id")
+    return landed.join(accepted, "file_name", "left_semi").select("feed", "file_name", "line_no", *FIELD_COLUMNS)
 
 
 def delivery_file_report(lines: DataFrame) -> DataFrame:
@@ -233,7 +253,10 @@ def length_limit_violations(bronze: dict[str, DataFrame], lines: DataFrame) -> D
                 F.lit(table).alias("source"), "kv.column_name", F.lit(None).cast("bigint").alias("line_no"), "kv.value"
             )
         )
-    parsed = classify(latest_copies(lines))
+    # Lines cut short or with more fields than their feed has are checked too.
+    parsed = classify(latest_copies(lines)).withColumn(
+        "fields", F.coalesce("fields", split_fields(strip_line_end(F.col("line"))))
+    )
     names = {feed: F.array(*[F.lit(c) for c in FEED_COLUMNS[feed]]) for feed in FEED_FIELD_COUNTS}
     name_array = F.when(F.col("feed") == F.lit("crm_cust_info"), names["crm_cust_info"]).otherwise(
         names["crm_sales_details"]
@@ -332,7 +355,12 @@ def customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     merged = customer_upsert(
         read_table(spark, folder, "crm_cust_info"), delivered_customers(read_table(spark, folder, "feed_lines"))
     )
-    return job_warehouse(spark).refresh_table("silver", "crm_cust_info", merged)
+    warehouse = job_warehouse(spark)
+    run = warehouse.new_run("upsert")
+    warehouse.write_table("silver", run, "customer_winners", merged)
+    winners = warehouse.read_written("silver", run, "customer_winners")
+    warehouse.refresh_table("silver", "crm_cust_info", limit_text(winners.drop("source")))
+    return winners
 
 
 CHANGE_COLUMNS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date")

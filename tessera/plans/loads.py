@@ -141,14 +141,17 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
 FROM fact_sales GROUP BY 1, 2""")
 
 
-def load_bronze_files(warehouse: Warehouse, files: dict[str, str], label: str = "csv") -> DataFrame:
+def load_bronze_files(
+    warehouse: Warehouse, files: dict[str, str], label: str = "csv", line_breaks: bool = False
+) -> DataFrame:
     """Land one CSV file (or folder of files) per bronze table and publish the six
     tables together; a malformed row, a bad integer or an over-long value in any file
-    fails the load and leaves the bronze layer as it was. Returns rows per table."""
+    fails the load and leaves the bronze layer as it was. ``line_breaks`` allows them
+    inside quotes. Returns rows per table."""
     from tessera.sources.csv import read_feed_csv, type_bronze
 
     spark = warehouse.spark
-    frames = {table: type_bronze(read_feed_csv(spark, path, table), table) for table, path in files.items()}
+    frames = {table: type_bronze(read_feed_csv(spark, path, table, line_breaks), table) for table, path in files.items()}
     run, counts = warehouse.write_layer("bronze", label, frames)
     warehouse.publish_views("bronze", run, list(counts))
     return report(spark, "bronze", counts)

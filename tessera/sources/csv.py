@@ -20,18 +20,18 @@ from tessera.sources.bronze import BRONZE_TYPES, FEED_COLUMNS
 _NULL_SENTINEL = "\u0001"
 
 
-def read_feed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = False) -> DataFrame:
     """The CSV file(s) at ``path`` as text columns of ``table``, bound by position.
 
     Every column is read (a pruned read could miss a row with too many fields) and a
-    row that does not parse fails the read. Files are split across tasks; fields with
-    embedded line breaks are not supported, which keeps large files splittable."""
+    row that does not parse fails the read. Files are split across tasks, unless quoted
+    fields may hold ``line_breaks``: then each file is read by one task."""
     ddl = ", ".join(f"{c} STRING" for c in FEED_COLUMNS[table])
     return (
         spark.read.schema(ddl)
         .options(
             header=True, mode="FAILFAST", quote='"', escape='"', nullValue=_NULL_SENTINEL, enforceSchema=True,
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, multiLine=line_breaks,
         )
         .csv(path)
     )

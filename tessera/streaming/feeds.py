@@ -105,27 +105,27 @@ def delivery_ingest_result(spark: SparkSession, root: str) -> DataFrame:
 # --- sales enrichment ----------------------------------------------------------------
 
 ENRICHED_DDL = (
-    "file_name STRING, line_no BIGINT, order_number STRING, product_key BIGINT, customer_key BIGINT, "
-    "order_date DATE, shipping_date DATE, due_date DATE, sales_amount BIGINT, quantity INT, price BIGINT"
+    "file_name STRING, line_no BIGINT, sls_order_nm STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt DATE, "
+    "sls_ship_dt DATE, sls_due_dt DATE, sls_sales BIGINT, sls_quantity INT, sls_price BIGINT"
 )
 
 
 def start_sales_enrichment(
-    stream: DataFrame, customers: KeyedFrame, products: KeyedFrame, root: str,
-    as_of: dt.datetime = LOAD_INSTANT, once: bool = True,
+    stream: DataFrame, root: str, as_of: dt.datetime = LOAD_INSTANT, once: bool = True
 ) -> StreamingQuery:
-    """Clean each newly delivered order line once and key it against the published
-    dimensions, appending fact rows to a sink under ``root``."""
+    """Clean each newly delivered order line once and append it to a sink under ``root``,
+    with the customer id and product number it came with. Surrogate keys are renumbered
+    when dimensions are built again, so they are looked up on read."""
 
     def facts(b):
-        sales = sales_incremental_append(b, as_of, deduplicated=True)
-        return fact_sales(sales, customers, products, carry=("file_name", "line_no"))
+        return sales_incremental_append(b, as_of, deduplicated=True)
 
-    return _run(unique_lines(stream), _per_batch({"facts": facts}, root), f"{root}/_checkpoint", once=once)
+    return _run(unique_lines(stream), _per_batch({"sales": facts}, root), f"{root}/_checkpoint", once=once)
 
 
-def sales_enrichment_result(spark: SparkSession, root: str) -> DataFrame:
-    return _batches(spark, f"{root}/facts", ENRICHED_DDL).drop("batch_id")
+def sales_enrichment_result(spark: SparkSession, root: str, customers: KeyedFrame, products: KeyedFrame) -> DataFrame:
+    """The streamed fact rows, keyed against the dimensions given."""
+    return fact_sales(_batches(spark, f"{root}/sales", ENRICHED_DDL), customers, products, carry=("file_name", "line_no"))
 
 
 # --- daily order revenue -------------------------------------------------------------
@@ -252,8 +252,8 @@ def stream_sales_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     silver = read_silver(spark, folder)
     customers, products = dim_customers(silver), dim_products(silver)
     root = job_folder(spark, "streams/sales_enrichment")
-    _finish(start_sales_enrichment(read_feed_stream(spark, folder, "feed_lines.parquet"), customers, products, root))
-    return sales_enrichment_result(spark, root)
+    _finish(start_sales_enrichment(read_feed_stream(spark, folder, "feed_lines.parquet"), root))
+    return sales_enrichment_result(spark, root, customers, products)
 
 
 def stream_daily_order_revenue_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,10 @@ from tessera.plans.deliveries import (
     delivered_customers,
     ingest_delivery_quarantine,
     land_lines,
+    length_limit_violations,
     load_bronze,
 )
+from tessera.sources.bronze import BRONZE_TABLES, bronze_ddl
 
 T0 = dt.datetime(2025, 1, 2, 0, 0, 0)
 SCHEMA = "feed string, file_name string, line_no bigint, line string, arrived_at timestamp"
@@ -124,3 +126,18 @@ def test_history_merge_lets_deliveries_replace_same_day_records(spark):
         (1, "Lee", "Single", "2024-01-01", False),
         (2, "Smith", "Married", "2024-06-01", True),
     ]
+
+
+def test_long_values_are_found_in_lines_of_any_length(spark):
+    """Made-up lines: too few and too many fields, quotes inside, and spaces past the limit."""
+    long = "x" * 60
+    body = [
+        f"1,CR1,{long}", f'1,CR1,"{long}, ""y""",b,S,M,2024-01-01,more,{long}', f"1,CR1,a{' ' * 60},b,S,M,2024-01-01",
+        f"1,CR1,a,{long},S,M,2024-01-01",
+    ]
+    bronze = {t: spark.createDataFrame([], bronze_ddl(t)) for t in BRONZE_TABLES}
+    found = length_limit_violations(bronze, lines_df(spark, customer_file("f.csv", body))).collect()
+    assert sorted((r.line_no, r.column_name or "", r.value, r.length) for r in found) == [
+        (2, "cst_firstname", long, 60), (3, "", long, 60), (3, "cst_firstname", f'{long}, "y"', 65),
+        (5, "cst_lastname", long, 60),
+    ]
