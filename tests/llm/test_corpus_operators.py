@@ -230,3 +230,29 @@ def test_distrust_reaches_distant_hosts(spark):
     pages += [(f"https://h{i}.org/", f'<a href="https://{f"h{i - 1}.org" if i else "bad.net"}/">') for i in range(11)]
     table = spark.createDataFrame(pages, "url string, html string")
     assert hosts.judge_pages(table).where("verdict = 'block'").count() == 12
+
+
+def test_search_reads_lists_only_as_far_as_needed():
+    """Clustered vectors: a known lower bound rules out most others before the lists end."""
+    draw = np.random.default_rng(4)
+    centres = draw.normal(0, 40, (20, 64))
+    vectors = np.floor(centres[draw.integers(0, 20, 1000)] + draw.normal(0, 15, (1000, 64)))
+    queries = vectors[:30]
+    scores = vectors @ queries.T
+    bar = np.sort(scores, axis=0)[-6]
+    left, read_ = search.within_reach(queries, vectors, bar)
+    assert left[scores >= bar].all()
+    assert read_ < 0.7 and left.mean() <= search.FEW
+    nothing_known = search.within_reach(queries, vectors, np.full(30, -np.inf))
+    assert nothing_known[0].all() and nothing_known[1] == 1
+
+
+def test_search_in_several_query_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.integers(-9, 9, 8).astype(float).tolist()) for i in range(400)] + [(50, [9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+    wanted = {tuple(r) for r in search.nearest(table, table.vec_id % 50 == 0).collect()}
+    monkeypatch.setattr(search, "QUERY_BLOCK", 3)
+    monkeypatch.setattr(search, "SAMPLE", 40)
+    assert {tuple(r) for r in search.nearest(table, table.vec_id % 50 == 0).collect()} == wanted
+    assert len(wanted) == 8 * 5
