@@ -172,7 +172,7 @@ def _search(shared: Broadcast, window: int) -> Callable[[str], Column]:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add n_words, matches, n_hit and contaminated to documents with a text.
+    """Add (or replace) n_words, matches, n_hit and contaminated in documents with a text.
 
     A document is contaminated when matches cover at least a twentieth of its words.
     """

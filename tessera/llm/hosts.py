@@ -106,8 +106,8 @@ def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 0.00
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, **settings) -> DataFrame:
-    """Add host, path, rule, verdict, trust and distrust to pages with url and html."""
-    placed = pages.withColumns({"host": url_part(F.col("url"), 1), "path": url_part(F.col("url"), 2)})
+    """Add (or replace) host, path, rule, verdict, trust and distrust in pages with url and html."""
+    placed = pages.drop("trust", "distrust").withColumns({"host": url_part(F.col("url"), 1), "path": url_part(F.col("url"), 2)})
     placed = placed.withColumn("decided", deciding_rule(rules))
     judged = placed.select("host", "html", F.col("decided.verdict").alias("verdict"))
     scores = written(host_scores(judged, **settings), "host-scores")

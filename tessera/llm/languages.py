@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.grams import trigram_counts
-from tessera.llm.tables import held_out, read
+from tessera.llm.tables import held_out, keeping_columns, read
 from tessera.llm.words import chunks
 
 DIMENSIONS = 4096
@@ -134,7 +134,8 @@ def fit_languages(
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language``: a struct of lang, score (cosine, 0 to 1) and accepted."""
+    """Add ``language``: a struct of lang, score (cosine, 0 to 1) and accepted. It replaces
+    a column of that name."""
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
 
     def predict(part: pa.Array) -> pa.Array:
@@ -173,7 +174,7 @@ def learn_from(documents: DataFrame) -> LanguageModel:
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language is recognised, unchanged."""
-    return identify(documents, model).where("language.accepted").select(documents.columns)
+    return keeping_columns(lambda own: identify(own, model).where("language.accepted"), documents, ("language",))
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

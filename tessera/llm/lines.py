@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.cuckoo import CuckooFilter
-from tessera.llm.tables import read, written
+from tessera.llm.tables import keeping_columns, read, written
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
@@ -210,8 +210,12 @@ def _without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.StructArray.from_arrays(columns_, fields=list(_CLEANED))
 
 
+ADDED = ("n_lines", "n_dropped")
+
+
 def drop_shared_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
-    """Documents of the index without shared lines, with n_lines and n_dropped added.
+    """Documents of the index without shared lines, with n_lines and n_dropped added (or
+    replaced).
 
     A text that loses all its lines becomes empty; a null text stays null.
     """
@@ -224,13 +228,15 @@ def drop_shared_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     columns = [
         F.col("_cleaned.text").alias("text") if name == "text" else F.col(f"_row.`{name}`")
         for name in documents.columns
+        if name.lower() not in ADDED
     ]
-    return cleaned.select(*columns, "_cleaned.n_lines", "_cleaned.n_dropped")
+    return cleaned.select(*columns, *(f"_cleaned.{name}" for name in ADDED))
 
 
 def remove_shared_lines(documents: DataFrame) -> DataFrame:
     """Documents without the lines they share with others, columns unchanged."""
-    return drop_shared_lines(documents, LineIndex.of(documents)).select(documents.columns)
+    index = LineIndex.of(documents)
+    return keeping_columns(lambda own: drop_shared_lines(own, index), documents, ADDED)
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

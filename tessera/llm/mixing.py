@@ -131,8 +131,9 @@ def take(sized: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
 def mix_sources(documents: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each document as often as the mix repeats it.
 
-    Adds ``repetition`` (from 1) and ``taken``, the words of that repetition. A last
-    repetition in part holds the document's first words, joined by single spaces.
+    Adds ``repetition`` (from 1) and ``taken``, the words of that repetition, unless the
+    documents have columns of these names, which stay. A last repetition in part holds the
+    document's first words, joined by single spaces.
     """
     own = documents.columns
     sized = documents.select(F.struct(*own).alias("row"), "doc_id", "source", "text")
@@ -149,7 +150,9 @@ def mix_sources(documents: DataFrame, **settings) -> DataFrame:
     )
     text = F.when(words < F.col("size"), first).otherwise(text).alias("text")
     columns = [text if name == "text" else F.col(f"row.`{name}`") for name in own]
-    return taken.select(*columns, "repetition", words.alias("taken"))
+    held = {name.lower() for name in own}
+    added = {"repetition": F.col("repetition"), "taken": words}
+    return taken.select(*columns, *(value.alias(name) for name, value in added.items() if name not in held))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -243,8 +243,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest doc_id of each group, unchanged."""
     groups = near_duplicate_groups(documents, words, percent)
-    kept = groups.where("doc = component").select("doc").distinct()
-    return documents.join(kept, _known(F.col("doc_id")) == F.col("doc"), "left_semi")
+    kept = groups.where("doc = component").select(F.col("doc").alias("_kept_doc")).distinct()
+    return documents.join(kept, _known(F.col("doc_id")) == F.col("_kept_doc"), "left_semi")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

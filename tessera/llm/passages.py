@@ -175,7 +175,7 @@ def _without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Documents without passages that occur earlier; adds n_words and n_removed.
+    """Documents without passages that occur earlier; adds (or replaces) n_words and n_removed.
 
     The words that stay are joined by single spaces.
     """
@@ -186,7 +186,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     joined = own.join(spans, F.coalesce("doc_id", F.lit(_FIRST)) == F.col("doc"), "left")
     without = F.arrow_udf(_without, "text string, n_words long, n_removed long")
     joined = joined.withColumn("_kept", without("text", "_spans"))
-    columns = [F.col("_kept.text").alias("text") if x == "text" else F.col(f"_row.`{x}`") for x in documents.columns]
+    own_columns = [x for x in documents.columns if x.lower() not in ("n_words", "n_removed")]
+    columns = [F.col("_kept.text").alias("text") if x == "text" else F.col(f"_row.`{x}`") for x in own_columns]
     return joined.select(*columns, "_kept.n_words", "_kept.n_removed")
 
 

@@ -152,7 +152,7 @@ def _margin(weights: np.ndarray, ratios: np.ndarray, row: np.ndarray) -> float:
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``quality``, the probability of label 1, to documents with a text."""
+    """Add (or replace) ``quality``, the probability of label 1, in documents with a text."""
 
     def score(part: pa.Array) -> pa.Array:
         texts, features = indicators(part, DIMENSIONS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keeping_columns(
+    step: Callable[[DataFrame], DataFrame], documents: DataFrame, added: tuple[str, ...]
+) -> DataFrame:
+    """``step(documents)`` with just the documents' columns, also those that have the name
+    of a column that the step adds."""
+    aside = {name: f"_own_{name}" for name in documents.columns if name.lower() in added}
+    done = step(documents.withColumnsRenamed(aside))
+    return done.select(*(F.col(f"`{aside.get(name, name)}`").alias(name) for name in documents.columns))
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = 20000) -> DataFrame:
     """(text, label) of up to ``most`` documents of either label (0 or 1), each text once.
 

@@ -179,7 +179,7 @@ def _automaton(lexicon: ToxicLexicon) -> Automaton:
 
 
 def score_toxicity(documents: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) and ``toxic_words`` (finds) to documents with a text."""
+    """Add (or replace) ``toxicity`` (0 to 1) and ``toxic_words`` (finds) in documents with a text."""
     automaton, harmless = _automaton(lexicon), {x.encode() for x in lexicon.harmless}
     kind = pa.struct([("score", pa.float64()), ("finds", pa.int32())])
 
