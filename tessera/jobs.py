@@ -22,6 +22,7 @@ from tessera.plans import gold
 from tessera.plans import identity
 from tessera.plans import join_forecast
 from tessera.plans import late_lines
+from tessera.plans import load_drift
 from tessera.plans import loads
 from tessera.plans import mining
 from tessera.plans import quality
@@ -106,6 +107,7 @@ JOBS: dict[str, Job] = {
     "fact_delta": Job(fact_delta.fact_delta_job, fact_delta.FACT_DELTA_SQL),
     "foreign_key_candidates": Job(foreign_keys.foreign_key_candidates_job, foreign_keys.FOREIGN_KEY_CANDIDATES_SQL),
     "join_fanout_forecast": Job(join_forecast.join_fanout_forecast_job, join_forecast.JOIN_FANOUT_FORECAST_SQL),
+    "load_drift_report": Job(load_drift.load_drift_report_job),
     "stable_customer_keys": Job(customer_keys.stable_customer_keys_job, customer_keys.STABLE_CUSTOMER_KEYS_SQL),
     "sales_late_line_impact": Job(late_lines.sales_late_line_impact_job, late_lines.SALES_LATE_LINE_IMPACT_SQL),
     "possible_duplicate_customers": Job(customer_duplicates.possible_duplicate_customers_job),
