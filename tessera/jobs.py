@@ -22,6 +22,7 @@ from tessera.plans import gold
 from tessera.plans import identity
 from tessera.plans import join_forecast
 from tessera.plans import late_lines
+from tessera.plans import line_changes
 from tessera.plans import load_drift
 from tessera.plans import loads
 from tessera.plans import mining
@@ -110,6 +111,7 @@ JOBS: dict[str, Job] = {
     "load_drift_report": Job(load_drift.load_drift_report_job),
     "stable_customer_keys": Job(customer_keys.stable_customer_keys_job, customer_keys.STABLE_CUSTOMER_KEYS_SQL),
     "sales_late_line_impact": Job(late_lines.sales_late_line_impact_job, late_lines.SALES_LATE_LINE_IMPACT_SQL),
+    "sales_change_load": Job(line_changes.sales_change_load_job, line_changes.SALES_CHANGE_LOAD_SQL),
     "possible_duplicate_customers": Job(customer_duplicates.possible_duplicate_customers_job),
     "stream_delivery_ingest": Job(streams.stream_delivery_ingest_job, streams.STREAM_DELIVERY_INGEST_SQL),
     "stream_sales_enrichment": Job(streams.stream_sales_enrichment_job, streams.STREAM_SALES_ENRICHMENT_SQL),
