@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.cuckoo import CuckooFilter
@@ -30,9 +30,11 @@ from tessera.llm.tables import keeping_columns, read, written
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
-SHARDS = 64
-#: A shard's lines are dealt to this many tasks, so that a very common line is split.
-SPLITS = 16
+#: A shard's filter holds about this many shared lines.
+SHARD_KEYS = 1 << 19
+#: A shard with more lines than this to look up is split between tasks by document, so
+#: that a very common line is split too.
+TASK_LINES = 1 << 21
 _BLANK = b" \t\n\v\f\r"
 _REFERENCES = "doc_id long, key binary, change int"
 
@@ -73,8 +75,12 @@ def _shared(references: DataFrame) -> DataFrame:
     return counted.where(F.col("documents") >= MIN_DOCUMENTS)
 
 
-def _shard(key: str = "key"):
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+
+
+def _shards_for(shared: DataFrame) -> int:
+    return shared.count() // SHARD_KEYS + 1
 
 
 def _numbers(keys: pd.Series | list[bytes]) -> np.ndarray:
@@ -99,17 +105,20 @@ _FILTERS = "shard int, buckets binary"
 
 @dataclass
 class LineIndex:
-    """Exact references, the lines shared by enough documents, and their filters."""
+    """Exact references, the lines shared by enough documents, and their filters, one for
+    each of ``shards`` parts of the keys."""
 
     references: DataFrame
     shared: DataFrame
     filters: DataFrame
+    shards: int
 
     @classmethod
     def of(cls, documents: DataFrame) -> LineIndex:
         references = written(line_references(documents), "line-references")
         shared = written(_shared(references), "shared-lines")
-        return cls(references, shared, _fill(shared))
+        shards = _shards_for(shared)
+        return cls(references, shared, _fill(shared, shards), shards)
 
     def add(self, documents: DataFrame) -> LineIndex:
         """The index with more documents."""
@@ -126,24 +135,28 @@ class LineIndex:
         counted = _shared(references.join(touched, "key", "left_semi"))
         untouched = self.shared.join(touched, "key", "left_anti")
         shared = written(untouched.unionByName(counted), "shared-lines")
+        if (shards := _shards_for(shared)) > 2 * self.shards:
+            return LineIndex(references, shared, _fill(shared, shards), shards)
+        shard = _shard(self.shards).alias("shard")
         before, after = self.shared.select("key"), shared.select("key")
         gone = before.join(after, "key", "left_anti").withColumn("now", F.lit(False))
         new = after.join(before, "key", "left_anti").withColumn("now", F.lit(True))
-        changed = gone.unionByName(new).withColumn("shard", _shard()).groupBy("shard")
+        changed = gone.unionByName(new).select(shard, "key", "now").groupBy("shard")
         filters = changed.cogroup(self.filters.groupBy("shard")).applyInPandas(_update, _FILTERS)
         filters = written(filters, "line-filters")
         full = filters.where("buckets is null").select("shard")
-        again = _fill(shared.withColumn("shard", _shard()).join(full, "shard", "left_semi"))
-        return LineIndex(references, shared, filters.where("buckets is not null").unionByName(again))
+        again = _fill(shared.select(shard, "key").join(full, "shard", "left_semi"), self.shards)
+        filters = filters.where("buckets is not null").unionByName(again)
+        return LineIndex(references, shared, filters, self.shards)
 
 
-def _fill(shared: DataFrame) -> DataFrame:
+def _fill(shared: DataFrame, shards: int) -> DataFrame:
     def fill(keys: pd.DataFrame) -> pd.DataFrame:
         buckets = CuckooFilter.of(_numbers(keys["key"])).buckets.tobytes()
         return pd.DataFrame({"shard": [keys["shard"].iloc[0]], "buckets": [buckets]})
 
-    shards = shared.select(_shard().alias("shard"), "key").groupBy("shard")
-    return written(shards.applyInPandas(fill, _FILTERS), "line-filters")
+    keys = shared.select(_shard(shards).alias("shard"), "key").groupBy("shard")
+    return written(keys.applyInPandas(fill, _FILTERS), "line-filters")
 
 
 def _pass_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,16 +180,19 @@ def _pass_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def shared_lines_of(references: DataFrame, index: LineIndex) -> DataFrame:
     """(doc_id, key) of the lines to drop: shared, and not in their last document."""
-    lines = references.select(
-        _shard().alias("shard"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SPLITS)).cast("int").alias("split"),
+    shard = _shard(index.shards).alias("shard")
+    sizes = index.references.groupBy(shard).agg((F.count("*") / TASK_LINES).cast("int").alias("more"))
+    splits = F.broadcast(index.filters.join(sizes, "shard").select("shard", (F.col("more") + 1).alias("splits")))
+    lines = references.select(shard, "doc_id", "key").join(splits, "shard").select(
+        "shard",
+        F.pmod(F.xxhash64("doc_id"), F.col("splits")).cast("int").alias("split"),
         "doc_id",
         "key",
         F.lit(None).cast("binary").alias("buckets"),
     )
-    filters = index.filters.select(
+    filters = index.filters.join(splits, "shard").select(
         "shard",
-        F.explode(F.array(*map(F.lit, range(SPLITS)))).alias("split"),
+        F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"),
         F.lit(None).cast("long").alias("doc_id"),
         F.lit(None).cast("binary").alias("key"),
         "buckets",

@@ -74,7 +74,11 @@ def test_shared_lines_stay_in_their_last_document(spark, rows, documents, nothin
     assert lines.drop_shared_lines(nothing, lines.LineIndex.of(nothing)).count() == 0
 
 
-def test_line_index_forgets_removed_documents(spark, documents):
+@pytest.mark.parametrize(("shard", "task"), [(lines.SHARD_KEYS, lines.TASK_LINES), (1, 2)])
+def test_line_index_forgets_removed_documents(spark, documents, monkeypatch, shard, task):
+    """Also with as many shards and tasks as possible."""
+    monkeypatch.setattr(lines, "SHARD_KEYS", shard)
+    monkeypatch.setattr(lines, "TASK_LINES", task)
     index = lines.LineIndex.of(documents)
     assert index.shared.count() == 1
     smaller = index.remove(documents.where("doc_id in (6, 7)"))
@@ -85,7 +89,9 @@ def test_line_index_forgets_removed_documents(spark, documents):
     assert dropped[0] == dropped[1] > 0
 
 
-def test_contamination_marks_every_word_of_a_window(spark, documents, nothing):
+@pytest.mark.parametrize("block", [contamination.BLOCK_BYTES, 150])
+def test_contamination_marks_every_word_of_a_window(spark, documents, nothing, monkeypatch, block):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
     items = [("a", PASSAGE), ("b", "ONE"), ("c", None), ("d", words(5, 13)), ("d", ""), ("e", words(5, 12) + " x")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = contamination.find_contamination(documents.withColumnRenamed("matches", "x"), benchmark)
