@@ -3,8 +3,9 @@
 Each task sorts all word suffixes of its shard of documents and binary-searches every
 window of the benchmark in them, so no document leaves its partition. Neighbouring
 window matches join into the longest verbatim matches. A benchmark is searched in
-blocks of ``BLOCK_BYTES``, one after the other; only one block is on the Spark driver or
-in a broadcast at a time, whatever the size of the benchmark.
+blocks of about ``BLOCK_BYTES``, one pass over the documents for each. A block's texts
+are broadcast and cut into windows by the tasks; the matches of a pass are stored and its
+broadcast is freed before the next one, so memory does not grow with the benchmark.
 
 Words are runs of ASCII letters, digits and non-ASCII characters without ASCII case. An
 item with fewer words than a window is one window; an item without words matches
@@ -15,6 +16,7 @@ as one. Other columns of the documents are kept, repeated rows are judged alike.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +25,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read
+from tessera.llm.tables import read, written
 from tessera.llm.words import ALPHANUMERIC, chunks, find_words
 
 WINDOW = 13
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 _MATCH = pa.struct(
     [("item_id", pa.string()), ("start", pa.int64()), ("words", pa.int64()), ("item_start", pa.int64())]
@@ -61,18 +63,18 @@ def _windows(names: list[str | None], texts: list[str | None], size: int) -> Win
     return Windows(words.astype(np.uint64), sizes, items, places, np.array(names, object))
 
 
-def _blocks(benchmark: DataFrame, size: int) -> Iterator[Windows]:
-    """The benchmark's windows, one bounded block of items at a time; one block at least."""
-    names, texts, held, given = [], [], 0, False
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        names.append(row[0])
-        texts.append(row[1])
-        held += len(row[1] or "")
-        if held >= BLOCK_BYTES:
-            yield _windows(names, texts, size)
-            names, texts, held, given = [], [], 0, True
-    if names or not given:
-        yield _windows(names, texts, size)
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's items dealt by hash to blocks of bounded size; one block at least."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    count = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(block == number) for number in range(count)]
+
+
+def _shared(block: DataFrame) -> Broadcast:
+    """The ids and texts of one block, broadcast."""
+    rows = block.collect()
+    return block.sparkSession.sparkContext.broadcast(([row[0] for row in rows], [row[1] for row in rows]))
 
 
 def suffix_array(words: np.ndarray, size: int) -> np.ndarray:
@@ -160,12 +162,13 @@ def covered_words(matches: Column) -> Column:
 
 
 def _search(shared: Broadcast, window: int) -> Callable[[str], Column]:
-    """A function of a text column that searches one broadcast block of windows."""
+    """A function of a text column that searches it for the windows of a broadcast block."""
 
     @F.arrow_udf(_FOUND_DDL)
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        windows = _windows(*shared.value, window)
         for column in texts:
-            parts = [_matches(part, shared.value, window) for part in chunks(column, SHARD_BYTES)]
+            parts = [_matches(part, windows, window) for part in chunks(column, SHARD_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], _FOUND)
 
     return search
@@ -176,15 +179,22 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     A document is contaminated when matches cover at least a twentieth of its words.
     """
-    spark, columns = documents.sparkSession, []
-    for block in _blocks(benchmark, window):
-        shared = spark.sparkContext.broadcast(block)
-
-        columns.append(f"_found_{len(columns)}")
-        documents = documents.withColumn(columns[-1], _search(shared, window)("text"))
-    matches = F.concat(*(F.col(f"{name}.matches") for name in columns))
-    documents = documents.withColumns({"n_words": F.col(f"{columns[0]}.n_words"), "matches": matches})
-    documents = documents.withColumn("n_hit", covered_words(F.col("matches"))).drop(*columns)
+    first, *others = _blocks(benchmark)
+    texts, further, key = documents.select("text").where("text is not null"), [], F.sha2("text", 256).alias("_key")
+    for block in others:
+        shared = _shared(block)
+        found = texts.select(key, _search(shared, window)("text").alias("_found"))
+        matches = found.select("_key", F.explode("_found.matches").alias("match")).distinct()
+        further.append(written(matches, "benchmark-matches"))
+        shared.destroy()
+    documents = documents.withColumn("_found", _search(_shared(first), window)("text"))
+    matches = F.col("_found.matches")
+    if further:
+        more = reduce(DataFrame.union, further).groupBy("_key").agg(F.collect_list("match").alias("_more"))
+        documents = documents.withColumn("_key", key).join(more, "_key", "left")
+        matches = F.concat(matches, F.coalesce("_more", F.array()))
+    documents = documents.withColumns({"n_words": F.col("_found.n_words"), "matches": matches})
+    documents = documents.withColumn("n_hit", covered_words(F.col("matches"))).drop("_found", "_key", "_more")
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
     return documents.withColumn("contaminated", contaminated)
 

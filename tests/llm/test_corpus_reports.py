@@ -42,7 +42,11 @@ def test_shared_lines(spark, sf_tiny, texts):
     assert shared and found == wanted
 
 
-def test_contamination(spark, sf_tiny, texts):
+@pytest.mark.parametrize("block", [contamination.BLOCK_BYTES, 12000])
+def test_contamination(spark, sf_tiny, texts, monkeypatch, block):
+    """Also with the benchmark in several blocks."""
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
+
     def words(text):
         return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(ASCII_LOWER))
 
