@@ -23,7 +23,7 @@ def _lines(spark):
     )
 
 
-@pytest.mark.parametrize("model, reads", [("repeat_purchase_propensity", 2)])
+@pytest.mark.parametrize("model, reads", [("customer_segmentation", 1), ("repeat_purchase_propensity", 2)])
 def test_models_read_the_order_lines_once_per_question(spark, model, reads):
     seen = spark.sparkContext.accumulator(0)
 
