@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import age_band, age_in_years
+from tessera.operators.lookup import left_lookup
 from tessera.plans.gold import Gold, gold_from_bronze, warehouse_sql
 
 
@@ -26,12 +27,12 @@ def _ratio(num, den):
 
 def _with_customer(g: Gold, cols: list[str]) -> DataFrame:
     c = g.dim_customers.select(F.col("customer_key").alias("_ck"), *cols)
-    return g.fact_sales.join(c, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
+    return left_lookup(g.fact_sales, c, "customer_key", "_ck", g.customer_rows).drop("_ck")
 
 
 def _with_product(g: Gold, cols: list[str]) -> DataFrame:
     p = g.dim_products.select(F.col("product_key").alias("_pk"), *cols)
-    return g.fact_sales.join(p, F.col("product_key") == F.col("_pk"), "left").drop("_pk")
+    return left_lookup(g.fact_sales, p, "product_key", "_pk", g.product_rows).drop("_pk")
 
 
 def monthly_sales(g: Gold) -> DataFrame:

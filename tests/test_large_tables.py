@@ -1,12 +1,22 @@
 """Reports over large tables read them once, and hold little of them in memory."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import mining
+from tessera.plans import mining, sales_reports
 from tessera.plans.gold import Gold
 
 
+def _plan(frame):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        frame.explain()
+    return out.getvalue()
+
+
 def _gold(spark, lines, customer_rows=40):
     customers = spark.range(1, 41).selectExpr(
         "id as customer_key", "if(id % 2 = 0, 'France', 'Canada') as country", "if(id % 3 = 0, 'Male', 'Female') as gender",
@@ -23,6 +33,15 @@ def _lines(spark):
     )
 
 
+@pytest.mark.parametrize("report", ["sales_by_country_year"])
+def test_lines_are_not_sorted_to_find_their_customer(spark, report):
+    make = getattr(sales_reports, report)
+    large = make(_gold(spark, _lines(spark), customer_rows=5_000_000))
+    assert "ShuffledHashJoin" in _plan(large) and "SortMergeJoin" not in _plan(large)
+    small = make(_gold(spark, _lines(spark)))
+    assert sorted(large.collect()) == sorted(small.collect())
+
+
 @pytest.mark.parametrize("model, reads", [("customer_segmentation", 1), ("repeat_purchase_propensity", 2)])
 def test_models_read_the_order_lines_once_per_question(spark, model, reads):
     seen = spark.sparkContext.accumulator(0)
