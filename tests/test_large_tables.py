@@ -33,7 +33,7 @@ def _lines(spark):
     )
 
 
-@pytest.mark.parametrize("report", ["sales_by_country_year"])
+@pytest.mark.parametrize("report", ["sales_by_country_year", "shipping_by_country"])
 def test_lines_are_not_sorted_to_find_their_customer(spark, report):
     make = getattr(sales_reports, report)
     large = make(_gold(spark, _lines(spark), customer_rows=5_000_000))
