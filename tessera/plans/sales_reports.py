@@ -401,7 +401,7 @@ def product_pair_affinity(g: Gold, min_orders: int = 20) -> DataFrame:
     items = items.join(orders, "product_key", "left_semi")
     a = items.withColumnRenamed("product_key", "product_a")
     b = items.withColumnRenamed("product_key", "product_b")
-    pairs = a.join(b, "order_number").where("product_a < product_b").groupBy("product_a", "product_b")
+    pairs = a.join(b.hint("shuffle_hash"), "order_number").where("product_a < product_b").groupBy("product_a", "product_b")
     pairs = pairs.agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= min_orders)
     for side in ("a", "b"):
         pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")

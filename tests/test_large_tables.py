@@ -42,6 +42,13 @@ def test_lines_are_not_sorted_to_find_their_customer(spark, report):
     assert sorted(large.collect()) == sorted(small.collect())
 
 
+def test_pairs_meet_without_sorting_the_baskets(spark):
+    lines = spark.range(20).selectExpr("cast(id as string) as order_number", "explode(sequence(1L, 3L)) as product_key")
+    pairs = sales_reports.product_pair_affinity(_gold(spark, lines))
+    assert "ShuffledHashJoin" in _plan(pairs)
+    assert {(r.product_a, r.product_b, r.pair_orders) for r in pairs.collect()} == {(1, 2, 20), (1, 3, 20), (2, 3, 20)}
+
+
 @pytest.mark.parametrize("model, reads", [("customer_segmentation", 1), ("repeat_purchase_propensity", 2)])
 def test_models_read_the_order_lines_once_per_question(spark, model, reads):
     seen = spark.sparkContext.accumulator(0)
