@@ -78,10 +78,15 @@ COLUMN_PROFILE_SQL = _profile_sql()
 
 def exact_duplicate_rows(bronze: dict[str, DataFrame]) -> DataFrame:
     """Every full row that occurs more than once in a bronze table, rendered as text
-    ('|'-separated, NULL as \\N), with its number of copies."""
+    ('|'-separated, NULL as \\N), with its number of copies.
+
+    Few rows are repeated. Counting the rows' hashes tells which can be, and only those are
+    held in memory and compared in full."""
     frames = []
     for table in BRONZE_TABLES:
         df = bronze[table]
+        marks = df.groupBy(F.xxhash64(*df.columns).alias("_mark")).count().where("count > 1").select("_mark")
+        df = df.join(marks.hint("shuffle_hash"), F.xxhash64(*df.columns) == F.col("_mark"), "left_semi")
         text = F.concat_ws("|", *[F.coalesce(_as_text(c), F.lit("\\N")) for c in df.columns])
         frames.append(
             df.groupBy(*df.columns).count().where(F.col("count") > 1).select(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans import mining, sales_reports
 from tessera.plans.gold import Gold
+from tessera.plans.quality import exact_duplicate_rows
+from tessera.sources.bronze import BRONZE_TABLES, bronze_ddl
 
 
 def _plan(frame):
@@ -33,7 +35,7 @@ def _lines(spark):
     )
 
 
-@pytest.mark.parametrize("report", ["sales_by_country_year", "shipping_by_country"])
+@pytest.mark.parametrize("report", ["sales_by_country_year", "sales_by_gender_marital", "shipping_by_country"])
 def test_lines_are_not_sorted_to_find_their_customer(spark, report):
     make = getattr(sales_reports, report)
     large = make(_gold(spark, _lines(spark), customer_rows=5_000_000))
@@ -61,3 +63,13 @@ def test_models_read_the_order_lines_once_per_question(spark, model, reads):
     lines = _lines(spark).localCheckpoint().withColumn("sales_amount", counted("sales_amount"))
     assert len(getattr(mining, model)(_gold(spark, lines)).collect()) == 40
     assert 0 < seen.value <= reads * 400
+
+
+def test_only_rows_that_may_be_repeated_are_compared_in_full(spark):
+    tables = {name: spark.createDataFrame([], bronze_ddl(name)) for name in BRONZE_TABLES}
+    # Made up: NULLs are left out of a hash, so some rows that differ share theirs.
+    rows = [("A", None), ("A", None), (None, "A"), ("a", None), (None, None), (None, None), (None, None)]
+    tables["erp_loc_a101"] = spark.createDataFrame(rows, bronze_ddl("erp_loc_a101"))
+    found = exact_duplicate_rows(tables)
+    assert {tuple(r) for r in found.collect()} == {("erp_loc_a101", "A|\\N", 2), ("erp_loc_a101", "\\N|\\N", 3)}
+    assert "xxhash64" in _plan(found)
