@@ -12,12 +12,14 @@ customer and product instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.lookup import left_lookup
 from tessera.plans.deliveries import customer_upsert, delivered_customers, sales_incremental_append
 from tessera.plans.delivery_load import delivered_sql
 from tessera.plans.gold import customer_rows, product_rows, warehouse_sql
@@ -39,10 +41,13 @@ ROW = (
 
 @dataclass(frozen=True)
 class Matches:
-    """How many dimension rows each key of an order line finds, by the id they carry."""
+    """How many dimension rows each key of an order line finds, by the id they carry; and
+    the sizes of both tables, if known."""
 
     customers: DataFrame
     products: DataFrame
+    customer_rows: int | None = None
+    product_rows: int | None = None
 
     @classmethod
     def of(cls, silver: dict[str, DataFrame]) -> Matches:
@@ -53,10 +58,18 @@ class Matches:
             products.groupBy(F.col("product_number").alias("sls_prd_key"), "product_id").agg(F.count("*").alias("_products")),
         )
 
+    def stored(self, warehouse: Warehouse, run: str, name: str) -> Matches:
+        """The same matches, written once so that every step reads them."""
+        tables = {f"{name}_customers": self.customers, f"{name}_products": self.products}
+        counts = warehouse.write_tables("fact", run, tables)
+        return Matches(*(warehouse.read_written("fact", run, table) for table in tables), *counts.values())
+
     def link(self, sales: DataFrame, sign: int) -> DataFrame:
         """Fact rows of order lines, with ``change``: ``sign`` times their copies."""
-        customers = self.customers.withColumn("customer_id", F.col("sls_cust_id"))
-        linked = sales.join(self.products, "sls_prd_key", "left").join(customers, "sls_cust_id", "left")
+        products = self.products.withColumnRenamed("sls_prd_key", "_pn")
+        customers = self.customers.withColumnRenamed("sls_cust_id", "customer_id")
+        linked = left_lookup(sales, products, "sls_prd_key", "_pn", self.product_rows)
+        linked = left_lookup(linked, customers, "sls_cust_id", "customer_id", self.customer_rows)
         copies = F.coalesce("_products", F.lit(1)) * F.coalesce("_customers", F.lit(1))
         named = {name: F.col(column) for name, column in _LINE.items()}
         return linked.select(
@@ -75,17 +88,21 @@ def _summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*ROW).agg(F.sum("change").alias("change")).where("change != 0")
 
 
-def fact_delta(before: Matches, after: Matches, sales: DataFrame, new_sales: DataFrame) -> DataFrame:
+def fact_delta(
+    before: Matches, after: Matches, sales: DataFrame, new_sales: DataFrame,
+    store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> DataFrame:
     """The fact rows whose number of copies changes, with ``change``, the copies gained.
 
     ``sales`` are the order lines that the stored fact holds; of these only the ones whose
-    customer or product finds other dimension rows are linked again."""
-    customers = _changed(before.customers, after.customers, "sls_cust_id", "_customers")
-    products = _changed(before.products, after.products, "sls_prd_key", "_products")
+    customer or product finds other dimension rows are linked again. ``store`` may write the
+    rows of a step, which are then worked out once, and return them as read back."""
+    customers = store("changed_customers", _changed(before.customers, after.customers, "sls_cust_id", "_customers"))
+    products = store("changed_products", _changed(before.products, after.products, "sls_prd_key", "_products"))
     marked = sales.join(customers.withColumn("_c", F.lit(True)), "sls_cust_id", "left").join(
         products.withColumn("_p", F.lit(True)), "sls_prd_key", "left"
     )
-    touched = marked.where("_c or _p").drop("_c", "_p")
+    touched = store("touched_sales", marked.where("_c or _p").drop("_c", "_p"))
     return _summed(reduce(DataFrame.union, [before.link(touched, -1), after.link(touched, 1), after.link(new_sales, 1)]))
 
 
@@ -127,14 +144,19 @@ def fact_delta_job(spark: SparkSession, folder: str, as_of: dt.datetime = LOAD_I
     applied to a stored fact."""
     silver, lines = read_silver(spark, folder, as_of), read_table(spark, folder, "feed_lines")
     merged = customer_upsert(read_table(spark, folder, "crm_cust_info"), delivered_customers(lines), as_of)
-    before, after = Matches.of(silver), Matches.of({**silver, "crm_cust_info": merged})
     sales, new_sales = silver["crm_sales_details"], sales_incremental_append(lines, as_of)
 
     stored = StoredFact(Warehouse(spark, job_folder(spark, "fact")))
-    stored.start(before.link(sales, 1), f"of-{folder_state(spark, folder)}")
     run = stored.warehouse.new_run("total")
-    stored.warehouse.write_table("fact", run, "delta", fact_delta(before, after, sales, new_sales))
-    delta = stored.warehouse.read_written("fact", run, "delta")
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored.warehouse.write_table("fact", run, name, rows)
+        return stored.warehouse.read_written("fact", run, name)
+
+    before = Matches.of(silver).stored(stored.warehouse, run, "before")
+    after = Matches.of({**silver, "crm_cust_info": merged}).stored(stored.warehouse, run, "after")
+    stored.start(before.link(sales, 1), f"of-{folder_state(spark, folder)}")
+    delta = store("delta", fact_delta(before, after, sales, new_sales, store))
     stored.apply(delta)
     return delta
 

@@ -78,3 +78,32 @@ def test_old_lines_are_linked_again(spark):
         ("SO1", 1, None): -2, ("SO1", 2, None): -2, ("SO1", 1, 7): 2, ("SO1", 2, 7): 2,
         ("SO2", 1, 8): 1, ("SO2", 2, 8): 1, ("SO3", None, 9): 1,
     }
+
+
+def test_each_step_reads_what_the_one_before_has_stored(spark):
+    """Made-up lines of customers 0 to 4, of whom customer 3 gets a dimension row."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(amount):
+        seen.add(1)
+        return amount
+
+    sales = spark.range(50).selectExpr(
+        "concat('SO', id) as sls_order_nm", "'P' as sls_prd_key", "id % 5 as sls_cust_id", "date'2024-01-01' as sls_order_dt",
+        "date'2024-01-02' as sls_ship_dt", "date'2024-01-03' as sls_due_dt", "id as sls_sales", "1 as sls_quantity", "id as sls_price",
+    ).localCheckpoint()
+    products = spark.createDataFrame([("P", 1, 1)], "sls_prd_key string, product_id long, _products long")
+    before, after = (
+        Matches(spark.createDataFrame(rows, "sls_cust_id long, _customers long"), products) for rows in ([(1, 1)], [(1, 1), (3, 1)])
+    )
+    stored = []
+
+    def store(name, rows):
+        stored.append(name)
+        return rows.localCheckpoint()
+
+    delta = fact_delta(before, after, sales.withColumn("sls_sales", counted("sls_sales")), sales.limit(0), store)
+    assert {tuple(r) for r in delta.groupBy("customer_id").agg(F.sum("change")).collect()} == {(None, -10), (3, 10)}
+    assert stored == ["changed_customers", "changed_products", "touched_sales"]
+    assert 0 < seen.value <= 50
