@@ -16,6 +16,11 @@ from tessera.operators.lookup import left_lookup
 from tessera.plans.gold import Gold, gold_from_bronze, warehouse_sql
 
 
+_PART_LINES = 250_000
+#: Spark writes up to this many parts of a shuffle without sorting them in memory.
+_MOST_PARTS = 200
+
+
 def _month(c: str):
     return F.trunc(F.col(c), "month")
 
@@ -203,17 +208,33 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(shipping_da
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1""")
 
 
+def _parts(g: Gold, *keys: str) -> DataFrame:
+    """The order lines in parts of about ``_PART_LINES`` by ``keys``, so that a task which
+    groups them by those keys needs no more memory when there are more lines."""
+    if g.fact_rows is None:
+        return g.fact_sales
+    return g.fact_sales.repartition(min(_MOST_PARTS, g.fact_rows // _PART_LINES + 1), *keys)
+
+
 def order_summary(g: Gold) -> DataFrame:
     """One row per order number: date, customer, lines, distinct products, quantity, amount."""
-    return g.fact_sales.groupBy("order_number").agg(
+    # Two distinct counts in one aggregation would hold every line three times in memory.
+    products = _parts(g, "order_number", "product_key").groupBy("order_number", "product_key").agg(
         F.min("order_date").alias("order_date"),
-        F.min("customer_key").alias("customer_key"),
-        F.countDistinct("customer_key").alias("customers"),
         F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("product_key").alias("distinct_products"),
         F.sum("quantity").alias("quantity"),
         F.sum("sales_amount").alias("amount"),
     )
+    customers = _parts(g, "order_number", "customer_key").select("order_number", "customer_key").distinct()
+    return products.unionByName(customers, allowMissingColumns=True).groupBy("order_number").agg(
+        F.min("order_date").alias("order_date"),
+        F.min("customer_key").alias("customer_key"),
+        F.count("customer_key").alias("customers"),
+        F.sum("lines").alias("lines"),
+        F.count("product_key").alias("distinct_products"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").alias("amount"),
+    )
 
 
 ORDER_SUMMARY_SQL = warehouse_sql("""

@@ -44,6 +44,17 @@ def test_lines_are_not_sorted_to_find_their_customer(spark, report):
     assert sorted(large.collect()) == sorted(small.collect())
 
 
+def test_orders_are_summed_without_repeating_their_lines(spark):
+    rows = [("A", 1, 1, 5), ("A", 1, 2, 5), ("A", 2, 1, None), ("B", None, None, None), (None, 3, 4, 7), (None, 3, 4, 7)]
+    lines = spark.createDataFrame(rows, "order_number string, product_key long, customer_key long, sales_amount long")
+    lines = lines.selectExpr("*", "cast(null as date) as order_date", "1 as quantity")
+    orders = sales_reports.order_summary(Gold(None, None, lines, 0, 0, fact_rows=5_000_000))
+    assert "Expand" not in _plan(orders) and "REPARTITION_BY_NUM" in _plan(orders)
+    assert {tuple(r) for r in orders.collect()} == {
+        ("A", None, 1, 2, 3, 2, 3, 10), ("B", None, None, 0, 1, 0, 1, None), (None, None, 4, 1, 2, 1, 2, 14),
+    }
+
+
 def test_pairs_meet_without_sorting_the_baskets(spark):
     lines = spark.range(20).selectExpr("cast(id as string) as order_number", "explode(sequence(1L, 3L)) as product_key")
     pairs = sales_reports.product_pair_affinity(_gold(spark, lines))
