@@ -8,6 +8,8 @@ row per task.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -296,11 +298,15 @@ FROM (SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS year, count(*) AS
 
 def sales_by_gender_marital(g: Gold) -> DataFrame:
     """Customers, orders, revenue and revenue per customer by gender and marital status."""
-    f = _with_customer(g, ["gender", "marital_status"])
-    agg = f.groupBy("gender", "marital_status").agg(
-        F.countDistinct("customer_key").alias("customers"),
-        F.countDistinct("order_number").alias("orders"),
-        F.sum("sales_amount").alias("revenue"),
+    group = ["gender", "marital_status"]
+    # Two distinct counts in one aggregation would hold every line three times in memory.
+    lines = _parts(replace(g, fact_sales=_with_customer(g, group)), "order_number")
+    orders = lines.groupBy(*group, "order_number").agg(F.sum("sales_amount").alias("revenue"))
+    buyers = _with_customer(replace(g, fact_sales=g.fact_sales.select("customer_key").distinct()), group)
+    agg = orders.unionByName(buyers, allowMissingColumns=True).groupBy(*group).agg(
+        F.count("customer_key").alias("customers"),
+        F.count("order_number").alias("orders"),
+        F.sum("revenue").alias("revenue"),
     )
     return agg.withColumn("revenue_per_customer", _ratio(F.col("revenue"), F.col("customers")))
 

@@ -44,6 +44,17 @@ def test_lines_are_not_sorted_to_find_their_customer(spark, report):
     assert sorted(large.collect()) == sorted(small.collect())
 
 
+def test_customers_and_orders_are_counted_without_repeating_the_lines(spark):
+    rows = [("A", 3, 5), ("A", 3, 5), ("A", 6, 1), ("B", 3, None), (None, 6, 2), ("C", 1, 4), ("D", None, 7), ("D", 99, 1)]
+    lines = spark.createDataFrame(rows, "order_number string, customer_key long, sales_amount long")
+    large = _gold(spark, lines, customer_rows=5_000_000)
+    groups = sales_reports.sales_by_gender_marital(Gold(large.dim_customers, None, lines, 5_000_000, 0, fact_rows=5_000_000))
+    assert "Expand" not in _plan(groups) and "REPARTITION_BY_NUM" in _plan(groups)
+    assert {tuple(r) for r in groups.collect()} == {
+        ("Male", "Single", 2, 2, 13, 6.5), ("Female", "Single", 1, 1, 4, 4.0), (None, None, 1, 1, 8, 8.0),
+    }
+
+
 def test_orders_are_summed_without_repeating_their_lines(spark):
     rows = [("A", 1, 1, 5), ("A", 1, 2, 5), ("A", 2, 1, None), ("B", None, None, None), (None, 3, 4, 7), (None, 3, 4, 7)]
     lines = spark.createDataFrame(rows, "order_number string, product_key long, customer_key long, sales_amount long")
