@@ -10,6 +10,7 @@ from tessera.plans import mining, sales_reports
 from tessera.plans.gold import Gold
 from tessera.plans.quality import exact_duplicate_rows
 from tessera.sources.bronze import BRONZE_TABLES, bronze_ddl
+from tessera.sources.feeds import classify
 
 
 def _plan(frame):
@@ -55,6 +56,17 @@ def test_customers_and_orders_are_counted_without_repeating_the_lines(spark):
     }
 
 
+def test_the_end_of_a_delivered_line_is_cut_once(spark):
+    # Made up: delivered lines, one with a value that is too long and one with spaces beyond the limit.
+    texts = ["1,A,,y,S,F,2024-01-01\r", f"1,{'A' * 51},x,y,S,F,2024-01-01", f"1,{'A' * 49 + ' ' * 9},x,y,S,F,2024-01-01"]
+    lines = spark.createDataFrame([("crm_cust_info", i + 2, t) for i, t in enumerate(texts)], "feed string, line_no long, line string")
+    found = classify(lines)
+    assert _plan(found).count("regexp_replace") == 1
+    assert [(r.fields[1], r.fields[2], r.reason) for r in found.orderBy("line_no").collect()] == [
+        ("A", None, None), ("A" * 51, "x", "too_long"), ("A" * 49 + " ", "x", None),
+    ]
+
+
 def test_orders_are_summed_without_repeating_their_lines(spark):
     rows = [("A", 1, 1, 5), ("A", 1, 2, 5), ("A", 2, 1, None), ("B", None, None, None), (None, 3, 4, 7), (None, 3, 4, 7)]
     lines = spark.createDataFrame(rows, "order_number string, product_key long, customer_key long, sales_amount long")
