@@ -6,8 +6,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import lookup
 from tessera.plans import mining, sales_reports
-from tessera.plans.gold import Gold
+from tessera.plans.gold import Gold, customer_rows
 from tessera.plans.quality import exact_duplicate_rows
 from tessera.sources.bronze import BRONZE_TABLES, bronze_ddl
 from tessera.sources.feeds import classify
@@ -56,6 +57,24 @@ def test_customers_and_orders_are_counted_without_repeating_the_lines(spark):
     }
 
 
+def test_customers_find_their_other_records_without_being_sorted(spark, monkeypatch):
+    customers = [(1, "A"), (2, "B"), (3, None)]
+    silver = {
+        "crm_cust_info": spark.createDataFrame(customers, "cst_id long, cst_key string").selectExpr(
+            "*", "'x' as cst_firstname", "'y' as cst_lastname", "'n/a' as cst_gndr", "'Single' as cst_marital_status",
+            "date'2024-01-01' as cst_create_date",
+        ),
+        "erp_cust_az12": spark.createDataFrame([("A", None, "Male"), ("A", None, "Female")], "cid string, bdate date, gen string"),
+        "erp_loc_a101": spark.createDataFrame([("B", "France"), (None, "Canada")], "cid string, cntry string"),
+    }
+    monkeypatch.setattr(lookup, "HASHED_FROM", 1)
+    found = customer_rows(silver)
+    assert _plan(found).count("ShuffledHashJoin") == 2
+    assert sorted(map(tuple, found.select("customer_id", "gender", "country").fillna("-").collect())) == [
+        (1, "Female", "-"), (1, "Male", "-"), (2, "n/a", "France"), (3, "n/a", "-"),
+    ]
+
+
 def test_the_end_of_a_delivered_line_is_cut_once(spark):
     # Made up: delivered lines, one with a value that is too long and one with spaces beyond the limit.
     texts = ["1,A,,y,S,F,2024-01-01\r", f"1,{'A' * 51},x,y,S,F,2024-01-01", f"1,{'A' * 49 + ' ' * 9},x,y,S,F,2024-01-01"]
